@@ -61,28 +61,42 @@ def table_rows(table: Column | str) -> Column:
     return F.regexp_extract_all(_col(table), F.lit(_ROW), 1)
 
 
-def _span(attrs: Column, name: str) -> Column:
-    value = F.regexp_extract(attrs, rf"(?i)\b{name}\s*=\s*[\"']?\s*([0-9]+)", 1).try_cast("int")
+def row_count(table: Column | str) -> Column:
+    """Number of ``<tr>`` rows of a table, found as :func:`table_rows` finds them."""
+    return F.regexp_count(_col(table), F.lit(_ROW))
+
+
+def _span(cell: Column, name: str) -> Column:
+    pattern = rf"(?is)^<t[dh]\b[^>]*?\b{name}\s*=\s*[\"']?\s*([0-9]+)"
+    value = F.regexp_extract(cell, pattern, 1).try_cast("int")
     return F.greatest(F.coalesce(value, F.lit(1)), F.lit(1))
 
 
+def _visible_text(markup: Column) -> Column:
+    """Like :func:`clean_text`, but empty text stays empty (cheaper inside arrays)."""
+    text = F.regexp_replace(markup, _COMMENT, "")
+    text = F.regexp_replace(text, _TAG, "")
+    for entity, char in _ENTITIES:
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return F.trim(F.regexp_replace(text, _SPACE_RUN, " "))
+
+
 def row_cells(row: Column | str) -> Column:
-    """Cells of a row as ``array<struct<text, colspan, rowspan>>``."""
+    """Cells of a row as ``array<struct<text, colspan, rowspan>>``; empty text is ``""``."""
 
     def cell(markup: Column) -> Column:
-        attrs = F.regexp_extract(markup, _CELL_OPEN, 1)
         return F.struct(
-            clean_text(F.regexp_replace(markup, _CELL_TAGS, "")).alias("text"),
-            _span(attrs, "colspan").alias("colspan"),
-            _span(attrs, "rowspan").alias("rowspan"),
+            _visible_text(F.regexp_replace(markup, _CELL_TAGS, "")).alias("text"),
+            _span(markup, "colspan").alias("colspan"),
+            _span(markup, "rowspan").alias("rowspan"),
         )
 
     return F.transform(F.regexp_extract_all(_col(row), F.lit(_CELL), 0), cell)
 
 
 def expand_colspans(cells: Column) -> Column:
-    """Cell texts by position: a cell spanning k columns fills k positions."""
-    return F.flatten(F.transform(cells, lambda c: F.array_repeat(c["text"], c["colspan"])))
+    """Cell texts by position: a cell spanning k columns fills k positions; empty text is null."""
+    return F.flatten(F.transform(cells, lambda c: F.array_repeat(F.nullif(c["text"], F.lit("")), c["colspan"])))
 
 
 def row_texts(row: Column | str) -> Column:
@@ -90,30 +104,38 @@ def row_texts(row: Column | str) -> Column:
     return expand_colspans(row_cells(row))
 
 
-def two_row_header(upper_row: Column | str, lower_row: Column | str) -> Column:
+def header_grid(upper_cells: Column) -> Column:
+    """Positions of an upper header row: its text, and whether the cell also
+    fills the position below it (it spans two rows)."""
+    return F.flatten(F.transform(
+        upper_cells,
+        lambda c: F.array_repeat(F.struct(F.nullif(c["text"], F.lit("")).alias("text"),
+                                          (c["rowspan"] >= 2).alias("down")), c["colspan"]),
+    ))
+
+
+def two_row_header(grid: Column, lower: Column) -> Column:
     """Column names of a table whose header takes two rows.
 
-    Upper cells fill every position they span, and an upper cell spanning two
-    rows also fills the lower position below it; the lower row's cells take the
-    remaining positions from left to right. Position i is named by the lower
-    text there, or by the upper text when the lower is missing or empty.
+    ``grid`` is :func:`header_grid` of the upper row and ``lower`` the lower
+    row's texts by position; both should be columns already computed, since
+    they are read once per position. Upper cells fill every position they span,
+    and an upper cell spanning two rows also fills the lower position below it;
+    the lower row's cells take the remaining positions from left to right.
+    Position i is named by the lower text there, or by the upper text when the
+    lower is missing or empty.
     """
-    upper = F.flatten(F.transform(
-        row_cells(upper_row),
-        lambda c: F.array_repeat(F.struct(c["text"].alias("text"), (c["rowspan"] >= 2).alias("down")), c["colspan"]),
-    ))
-    lower = row_texts(lower_row)
-    n_upper = F.size(upper)
-    n_down = F.size(F.filter(upper, lambda u: u["down"]))
+    n_upper = F.size(grid)
+    n_down = F.size(F.filter(grid, lambda u: u["down"]))
     width = F.greatest(n_upper, n_down + F.size(lower))
 
     def name(i: Column) -> Column:
-        up = F.get(upper, i)
+        up = F.get(grid, i)
         # Lower cells placed before position i: positions left of i not taken
         # by a two-row upper cell.
-        taken = F.size(F.filter(F.slice(upper, 1, F.least(i, n_upper)), lambda u: u["down"]))
-        below = F.when(up["down"], up["text"]).otherwise(F.get(lower, i - taken))
-        return F.coalesce(F.nullif(below, F.lit("")), up["text"])
+        taken = F.size(F.filter(F.slice(grid, 1, F.least(i, n_upper)), lambda u: u["down"]))
+        below = F.when(F.coalesce(up["down"], F.lit(False)), up["text"]).otherwise(F.get(lower, i - taken))
+        return F.coalesce(below, up["text"])
 
     names = F.transform(F.sequence(F.lit(0), F.greatest(width - 1, F.lit(0))), name)
     return F.when(width > 0, names).otherwise(F.array().cast("array<string>"))

@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from carteira.schemas import HISTORY_SCHEMA, INDEX_PAGES_SCHEMA, REFINED_SCHEMA
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame read in fewer partitions than the cluster has cores.
+
+    A small file is one row group and so one task; work that is heavy per row,
+    such as parsing pages, is then spread round-robin over every core. Input
+    already split at least that finely is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
