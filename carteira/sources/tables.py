@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carteira.schemas import HISTORY_SCHEMA, INDEX_PAGES_SCHEMA, REFINED_SCHEMA
+from carteira.schemas import HISTORY_SCHEMA, INDEX_PAGES_SCHEMA, REFINED_COLUMNS, REFINED_SCHEMA
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -40,4 +40,4 @@ def read_refined(spark: SparkSession, path: str) -> DataFrame:
     because the schema is given, so ``007`` stays ``007`` and dates stay
     ``dd-MM-yyyy`` text.
     """
-    return spark.read.schema(REFINED_SCHEMA).parquet(path)
+    return spark.read.schema(REFINED_SCHEMA).parquet(path).select(*REFINED_COLUMNS)
