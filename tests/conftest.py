@@ -27,6 +27,15 @@ def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture
+def tables(data_root, request):
+    """Folder of one scale (or the odd copy), skipped when absent."""
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables in {folder}")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="carteira-test-", dir="/tmp")
