@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 _HIDDEN = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
 _FIRST_TABLE = r"(?is)<table\b.*?</table\s*>"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-_CELL = r"(?is)<t[dh]\b[^>]*>.*?</t[dh]\s*>"
-_CELL_OPEN = r"(?is)^<t[dh]\b([^>]*)>"
-_CELL_TAGS = r"(?is)^<t[dh]\b[^>]*>|</t[dh]\s*>$"
+# Inner markup and attributes of each cell; both patterns match the same cells.
+_CELL_INNER = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
+_CELL_ATTRS = r"(?is)<t[dh]\b([^>]*)>.*?</t[dh]\s*>"
 _COMMENT = r"(?s)<!--.*?-->"
 _TAG = r"<[^>]*>"
 # White space, including the no-break spaces that &nbsp; stands for.
@@ -66,37 +66,41 @@ def row_count(table: Column | str) -> Column:
     return F.regexp_count(_col(table), F.lit(_ROW))
 
 
-def _span(cell: Column, name: str) -> Column:
-    pattern = rf"(?is)^<t[dh]\b[^>]*?\b{name}\s*=\s*[\"']?\s*([0-9]+)"
-    value = F.regexp_extract(cell, pattern, 1).try_cast("int")
+def _span(attrs: Column, name: str) -> Column:
+    value = F.regexp_extract(attrs, rf"(?i)\b{name}\s*=\s*[\"']?\s*([0-9]+)", 1).try_cast("int")
     return F.greatest(F.coalesce(value, F.lit(1)), F.lit(1))
 
 
-def _visible_text(markup: Column) -> Column:
-    """Like :func:`clean_text`, but empty text stays empty (cheaper inside arrays)."""
-    text = F.regexp_replace(markup, _COMMENT, "")
-    text = F.regexp_replace(text, _TAG, "")
+def _cell_text(inner: Column) -> Column:
+    """Visible text of a cell's inner markup, with comments already removed
+    (tables come from :func:`first_table`); empty text stays ``""``."""
+    text = F.regexp_replace(inner, _TAG, "")
     for entity, char in _ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
     return F.trim(F.regexp_replace(text, _SPACE_RUN, " "))
 
 
 def row_cells(row: Column | str) -> Column:
-    """Cells of a row as ``array<struct<text, colspan, rowspan>>``; empty text is ``""``."""
-
-    def cell(markup: Column) -> Column:
-        return F.struct(
-            _visible_text(F.regexp_replace(markup, _CELL_TAGS, "")).alias("text"),
-            _span(markup, "colspan").alias("colspan"),
-            _span(markup, "rowspan").alias("rowspan"),
-        )
+    """A row's cells as ``struct<texts: array<string>, spans: array<struct<colspan, rowspan>>>``.
 
-    return F.transform(F.regexp_extract_all(_col(row), F.lit(_CELL), 0), cell)
+    ``texts`` holds each cell's cleaned text (null when empty). ``spans`` is
+    null when no cell of the row carries a span attribute, the usual case for
+    body rows, so spans are only parsed where they exist.
+    """
+    row = _col(row)
+    texts = F.transform(F.transform(F.regexp_extract_all(row, F.lit(_CELL_INNER), 1), _cell_text),
+                        lambda t: F.nullif(t, F.lit("")))
+    spans = F.when(row.rlike(r"(?i)<t[dh]\b[^>]*span"), F.transform(
+        F.regexp_extract_all(row, F.lit(_CELL_ATTRS), 1),
+        lambda a: F.struct(_span(a, "colspan").alias("colspan"), _span(a, "rowspan").alias("rowspan"))))
+    return F.struct(texts.alias("texts"), spans.alias("spans"))
 
 
 def expand_colspans(cells: Column) -> Column:
-    """Cell texts by position: a cell spanning k columns fills k positions; empty text is null."""
-    return F.flatten(F.transform(cells, lambda c: F.array_repeat(F.nullif(c["text"], F.lit("")), c["colspan"])))
+    """Cell texts by position, from :func:`row_cells`: a cell spanning k columns fills k positions."""
+    texts, spans = cells["texts"], cells["spans"]
+    spread_out = F.flatten(F.transform(texts, lambda t, i: F.array_repeat(t, F.get(spans, i)["colspan"])))
+    return F.when(spans.isNull(), texts).otherwise(spread_out)
 
 
 def row_texts(row: Column | str) -> Column:
@@ -105,13 +109,12 @@ def row_texts(row: Column | str) -> Column:
 
 
 def header_grid(upper_cells: Column) -> Column:
-    """Positions of an upper header row: its text, and whether the cell also
-    fills the position below it (it spans two rows)."""
-    return F.flatten(F.transform(
-        upper_cells,
-        lambda c: F.array_repeat(F.struct(F.nullif(c["text"], F.lit("")).alias("text"),
-                                          (c["rowspan"] >= 2).alias("down")), c["colspan"]),
-    ))
+    """Positions of an upper header row, from :func:`row_cells`: its text, and
+    whether the cell also fills the position below it (it spans two rows)."""
+    texts, spans = upper_cells["texts"], upper_cells["spans"]
+    return F.flatten(F.transform(texts, lambda t, i: F.array_repeat(
+        F.struct(t.alias("text"), F.coalesce(F.get(spans, i)["rowspan"] >= 2, F.lit(False)).alias("down")),
+        F.coalesce(F.get(spans, i)["colspan"], F.lit(1)))))
 
 
 def two_row_header(grid: Column, lower: Column) -> Column:
