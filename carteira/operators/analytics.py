@@ -10,20 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carteira.functions.dates import format_snapshot_date
+from carteira.functions.dates import format_snapshot_date, parse_snapshot_date
 from carteira.functions.diffs import null_guarded_diff
 from carteira.operators.joins import join_small
-from carteira.operators.snapshots import index_dates, ranked_dates, rows_on_latest, tag_newest_two, valid_rows
+from carteira.operators.snapshots import index_dates, ranked_dates, rows_on_latest, tag_newest_two
+
+
+def _parsed(per_text: DataFrame) -> DataFrame:
+    """Aggregates keyed by ``Data`` text, with the text parsed as ``date`` and invalid ones dropped."""
+    return per_text.withColumn("date", parse_snapshot_date("Data")).where(F.col("date").isNotNull())
 
 
 def index_size_over_time(history: DataFrame) -> DataFrame:
-    """Per index and valid date: distinct tickers and companies, rows and total quantity."""
-    return valid_rows(history).groupBy("index_code", "date").agg(
+    """Per index and valid date: distinct tickers and companies, rows and total quantity.
+
+    Valid date text is canonical, so rows are grouped by text and only the
+    groups are parsed.
+    """
+    per_text = history.groupBy("index_code", "Data").agg(
         F.count_distinct("ticker").alias("tickers"),
         F.count_distinct("company").alias("companies"),
         F.count(F.lit(1)).alias("rows"),
         F.sum("theoretical_qty").alias("qty_sum"),
     )
+    return _parsed(per_text).select("index_code", "date", "tickers", "companies", "rows", "qty_sum")
 
 
 def company_presence_gaps(history: DataFrame) -> DataFrame:
@@ -33,12 +43,11 @@ def company_presence_gaps(history: DataFrame) -> DataFrame:
     Each index date gets its ordinal, so the dates between first and last are a
     difference of ordinals and no range join is needed.
     """
-    valid = valid_rows(history)
-    ordinals = index_dates(valid).withColumn(
-        "ordinal", F.row_number().over(Window.partitionBy("index_code").orderBy("date"))).drop("rows")
-    company_dates = (valid.where(F.col("company").isNotNull())
-                     .select("index_code", "company", "date").distinct())
-    dated = join_small(company_dates, ordinals, ["index_code", "date"])
+    ordinals = index_dates(history).select(
+        "index_code", "Data", "date", F.row_number().over(Window.partitionBy("index_code").orderBy("date")).alias("ordinal"))
+    company_dates = (history.where(F.col("company").isNotNull())
+                     .select("index_code", "company", "Data").distinct())
+    dated = join_small(company_dates, ordinals, ["index_code", "Data"])
     spans = dated.groupBy("index_code", "company").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("dates_present"),
@@ -51,8 +60,9 @@ def company_presence_gaps(history: DataFrame) -> DataFrame:
 def company_quantity_history(history: DataFrame) -> DataFrame:
     """Per index, company and valid date: its quantity, its own previous appearance
     (``last_seen``) and the change since then. Gaps are skipped per company."""
-    per_date = (valid_rows(history).where(F.col("company").isNotNull())
-                .groupBy("index_code", "company", "date").agg(F.sum("theoretical_qty").alias("quantity")))
+    per_text = (history.where(F.col("company").isNotNull())
+                .groupBy("index_code", "company", "Data").agg(F.sum("theoretical_qty").alias("quantity")))
+    per_date = _parsed(per_text)
     w = Window.partitionBy("index_code", "company").orderBy("date")
     return per_date.select(
         "index_code", F.col("company").alias("empresa"), "date", "quantity",
@@ -157,7 +167,7 @@ def constituent_changes(history: DataFrame) -> DataFrame:
         F.max((F.col("rank") == 2).cast("int")).alias("_previous"),
         F.sum(F.when(F.col("rank") == 1, F.col("theoretical_qty"))).alias("qty_latest"),
         F.sum(F.when(F.col("rank") == 2, F.col("theoretical_qty"))).alias("qty_previous"))
-    with_previous = ranked_dates(valid_rows(history), newest=2).where(F.col("rank") == 2).select("index_code")
+    with_previous = ranked_dates(history, newest=2).where(F.col("rank") == 2).select("index_code")
     status = (F.when((F.col("_latest") == 1) & (F.col("_previous") == 1), "stayed")
               .when(F.col("_latest") == 1, "entered").otherwise("left"))
     return (join_small(per_ticker, with_previous, "index_code", "left_semi")

@@ -33,15 +33,29 @@ def with_parsed_date(history: DataFrame, text_col: str = "Data", out: str = "dat
     return history.withColumn(out, parse_snapshot_date(text_col))
 
 
+def _as_of(labels: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    return labels if as_of is None else labels.where(F.col("date") <= F.lit(as_of).cast("date"))
+
+
+def date_labels(history: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per index and valid ``Data`` text: its ``date`` and its ``rows``.
+
+    Valid text is canonical (one text per day), so the dates are parsed on this
+    small table, one row per index and day, instead of on every row; rows are
+    then matched to it by text.
+    """
+    labels = history.groupBy("index_code", "Data").agg(F.count(F.lit(1)).alias("rows"))
+    return _as_of(labels.withColumn("date", parse_snapshot_date("Data")).where(F.col("date").isNotNull()), as_of)
+
+
 def valid_rows(history: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Rows whose ``Data`` is a valid date, with it parsed as ``date``.
 
-    With ``as_of``, rows dated after that cut-off are left out as well.
+    With ``as_of``, rows dated after that cut-off are left out as well. Rows are
+    matched to the broadcast label table by (index, text), so no row is parsed.
     """
-    rows = with_parsed_date(history).where(F.col("date").isNotNull())
-    if as_of is not None:
-        rows = rows.where(F.col("date") <= F.lit(as_of).cast("date"))
-    return rows
+    labels = date_labels(history, as_of).select("index_code", "Data", "date")
+    return join_small(history, labels, ["index_code", "Data"])
 
 
 def rename_for_refine(history: DataFrame) -> DataFrame:
@@ -49,19 +63,19 @@ def rename_for_refine(history: DataFrame) -> DataFrame:
     return history.withColumnsRenamed({"ticker": "codigo", "company": "empresa", "theoretical_qty": "quantidade"})
 
 
-def index_dates(valid: DataFrame) -> DataFrame:
-    """Distinct (index_code, date) pairs of valid rows."""
-    return valid.groupBy("index_code", "date").agg(F.count(F.lit(1)).alias("rows"))
+def index_dates(history: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Distinct (index_code, date) pairs of valid rows, with ``Data`` and ``rows``."""
+    return date_labels(history, as_of).select("index_code", "date", "Data", "rows")
 
 
-def ranked_dates(valid: DataFrame, newest: int | None = None) -> DataFrame:
-    """Each index's dates with ``rank`` (1 is the newest) and ``previous_date``.
+def ranked_dates(history: DataFrame, newest: int | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+    """Each index's dates with ``rank`` (1 is the newest), ``previous_date`` and ``Data``.
 
     The window runs over the small per-index date table, never over rows.
     ``newest`` keeps only the dates ranked up to that number.
     """
     w = Window.partitionBy("index_code").orderBy(F.col("date").desc())
-    dates = index_dates(valid).select("index_code", "date")
+    dates = index_dates(history, as_of).select("index_code", "date", "Data")
     ranked = dates.withColumns({"rank": F.row_number().over(w), "previous_date": F.lead("date").over(w)})
     if newest is not None:
         ranked = ranked.where(F.col("rank") <= newest)
@@ -70,38 +84,37 @@ def ranked_dates(valid: DataFrame, newest: int | None = None) -> DataFrame:
 
 def latest_snapshot_date(history: DataFrame) -> DataFrame:
     """Per index with a valid date: ``latest``, its greatest valid date."""
-    return valid_rows(history).groupBy("index_code").agg(F.max("date").alias("latest"))
+    return index_dates(history).groupBy("index_code").agg(F.max("date").alias("latest"))
 
 
 def previous_snapshot_date(history: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Per index with a valid date: ``latest`` and ``previous``, the greatest valid
     date strictly below it, or null when the index has a single date."""
-    ranked = ranked_dates(valid_rows(history, as_of), newest=1)
+    ranked = ranked_dates(history, newest=1, as_of=as_of)
     return ranked.select("index_code", F.col("date").alias("latest"), F.col("previous_date").alias("previous"))
 
 
 def tag_newest_two(history: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Valid rows of each index's two newest dates, with ``rank`` 1 (latest) or 2."""
-    valid = valid_rows(history, as_of)
-    newest = ranked_dates(valid, newest=2).select("index_code", "date", "rank")
-    return join_small(valid, newest, ["index_code", "date"])
+    """Valid rows of each index's two newest dates, with ``date`` and ``rank`` 1 (latest) or 2."""
+    newest = ranked_dates(history, newest=2, as_of=as_of).select("index_code", "Data", "date", "rank")
+    return join_small(history, newest, ["index_code", "Data"])
 
 
 def rows_on_latest(history: DataFrame) -> DataFrame:
     """Every row whose ``Data`` is its index's greatest valid date, columns unchanged."""
-    latest = latest_snapshot_date(history).withColumnRenamed("latest", "date")
-    return join_small(valid_rows(history), latest, ["index_code", "date"]).select(*history.columns)
+    latest = ranked_dates(history, newest=1).select("index_code", "Data")
+    return join_small(history, latest, ["index_code", "Data"]).select(*history.columns)
 
 
 def rows_before_latest(history: DataFrame) -> DataFrame:
     """Per index and valid date strictly below its latest: ``rows`` and ``qty_sum``.
 
-    This is the pool from which the previous snapshot is chosen. The rows are
-    aggregated per index and date before the comparison with the latest date.
+    This is the pool from which the previous snapshot is chosen. Rows are
+    aggregated per index and date text before anything is parsed or compared.
     """
-    valid = valid_rows(history)
-    per_date = valid.groupBy("index_code", "date").agg(
+    per_text = history.groupBy("index_code", "Data").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("theoretical_qty").alias("qty_sum"))
+    per_date = per_text.withColumn("date", parse_snapshot_date("Data")).where(F.col("date").isNotNull())
     latest = per_date.groupBy("index_code").agg(F.max("date").alias("latest"))
     return (per_date.join(latest, "index_code")
             .where(F.col("date") < F.col("latest"))
@@ -199,15 +212,13 @@ def delta_all_dates(history: DataFrame) -> DataFrame:
     date of its index; one aggregation then pairs them, with no self-join.
     The row set for each index's greatest date equals :func:`snapshot_delta`.
     """
-    valid = rename_for_refine(valid_rows(history))
     nxt = Window.partitionBy("index_code").orderBy("date")
-    dates = (index_dates(valid).select("index_code", "date")
-             .withColumn("next_date", F.lead("date").over(nxt)))
+    dates = index_dates(history).select("index_code", "Data", "date", F.lead("date").over(nxt).alias("next_date"))
     roles = F.array(
         F.struct(F.col("date").alias("at"), F.lit(1).alias("rank")),
         F.struct(F.col("next_date").alias("at"), F.lit(2).alias("rank")),
     )
-    emitted = (join_small(valid, dates, ["index_code", "date"])
+    emitted = (join_small(rename_for_refine(history), dates, ["index_code", "Data"])
                .select("index_code", "empresa", "Setor", "quantidade", F.explode(roles).alias("role"))
                .where(F.col("role.at").isNotNull())
                .select("index_code", "empresa", "Setor", "quantidade",
