@@ -61,6 +61,11 @@ def filter_on_date(spark: SparkSession, tables: str) -> DataFrame:
     return snapshots.rows_on_latest(history(spark, tables))
 
 
+def drop_helper_column(spark: SparkSession, tables: str) -> DataFrame:
+    """Every row of each index's previous snapshot, without the parsed date used to pick it."""
+    return snapshots.rows_on_previous_date(history(spark, tables))
+
+
 def filter_before_date(spark: SparkSession, tables: str) -> DataFrame:
     """Per index and older date: rows and summed quantity, the previous-date pool."""
     return snapshots.rows_before_latest(history(spark, tables))

@@ -17,6 +17,16 @@ def page_capture_scan(spark: SparkSession, tables: str) -> DataFrame:
     return html_tables.page_capture_scan(pages(spark, tables))
 
 
+def html_table_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """Code-view tables as rows of cells named by the one-row header."""
+    return html_tables.named_cells(pages(spark, tables), html_tables.CODE_VIEW)
+
+
+def html_table_two_level_header(spark: SparkSession, tables: str) -> DataFrame:
+    """Sector-view tables as rows of cells named by the two-row header."""
+    return html_tables.named_cells(pages(spark, tables), html_tables.SECTOR_VIEW)
+
+
 def drop_footer_rows(spark: SparkSession, tables: str) -> DataFrame:
     return html_tables.drop_footer_report(pages(spark, tables))
 

@@ -123,6 +123,17 @@ def cell(name: str) -> Column:
     return F.get(F.col("cells"), (F.array_position("header", name) - 1).cast("int"))
 
 
+def named_cells(pages: DataFrame, view: str, footer_rows: int = FOOTER_ROWS) -> DataFrame:
+    """Data rows of the ``view`` pages (any page number), each cell named by its
+    header: one row per data row with ``fields``, an array of (name, value)
+    pairs in column order. The code view has a one-row header and the sector
+    view a two-row one."""
+    rows = page_data_rows(pages.where(F.col("view") == view), footer_rows)
+    fields = F.transform(F.col("header"), lambda name, i: F.struct(name.alias("name"), F.get("cells", i).alias("value")))
+    return rows.select("capture_id", "index_code", "snapshot_date", "page_no",
+                       F.col("row_no").cast("int").alias("row_no"), fields.alias("fields"))
+
+
 def drop_footer_report(pages: DataFrame, footer_rows: int = FOOTER_ROWS) -> DataFrame:
     """Per page with a table: rows below the header and the rows kept after the
     last ``footer_rows`` are dropped."""

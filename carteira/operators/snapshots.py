@@ -106,6 +106,13 @@ def rows_on_latest(history: DataFrame) -> DataFrame:
     return join_small(history, latest, ["index_code", "Data"]).select(*history.columns)
 
 
+def rows_on_previous_date(history: DataFrame) -> DataFrame:
+    """Every row whose ``Data`` is its index's previous valid date, columns
+    unchanged: the parsed date that selected them is dropped again."""
+    previous = ranked_dates(history, newest=2).where(F.col("rank") == 2).select("index_code", "Data")
+    return join_small(history, previous, ["index_code", "Data"]).select(*history.columns)
+
+
 def rows_before_latest(history: DataFrame) -> DataFrame:
     """Per index and valid date strictly below its latest: ``rows`` and ``qty_sum``.
 

@@ -41,6 +41,13 @@ SELECT index_code, snapshot_date, ticker, company, Tipo, theoretical_qty, weight
 FROM v JOIN r USING (index_code, d) WHERE rk = 1
 """
 
+ROWS_ON_PREVIOUS_DATE = f"""
+WITH {_RANKED}
+SELECT index_code, snapshot_date, ticker, company, Tipo, theoretical_qty, weight_pct, Data, Setor,
+       sector_weight_pct, sector_cum_weight_pct, source_file, loaded_at
+FROM v JOIN r USING (index_code, d) WHERE rk = 2
+"""
+
 ROWS_BEFORE_LATEST = f"""
 WITH {_RANKED}
 SELECT index_code, d AS date, COUNT(*) AS rows, CAST(SUM(theoretical_qty) AS BIGINT) AS qty_sum

@@ -67,6 +67,16 @@ def test_sector_header_from_two_rows(spark):
     assert H.sector_header_names(p).first()["columns"] == ["Setor", "Código", "Ação", "Part. (%)", "Part. (%)Acum."]
 
 
+def test_named_cells(spark):
+    p = pages_df(spark, [("code", 1, CODE_PAGE), ("sector", 1, SECTOR_PAGE)])
+    code = H.named_cells(p, "code").orderBy("row_no").collect()
+    assert [f["name"] for f in code[0]["fields"]] == ["Código", "Ação", "Tipo", "Qtde. Teórica", "Part. (%)"]
+    assert [f["value"] for f in code[1]["fields"]] == ["BETA4", "B&T S/A", None, "1.200.000", "0,075"]
+    sector = H.named_cells(p, "sector").orderBy("row_no").collect()
+    assert [(f["name"], f["value"]) for f in sector[1]["fields"]][-1] == ("Part. (%)Acum.", "2,575")
+    assert len(code) == 3 and len(sector) == 2
+
+
 def test_page_variations(spark):
     p = pages_df(spark, [
         ("code", 1, CODE_PAGE), ("code", 2, CODE_PAGE),        # the same table read under two numbers

@@ -75,6 +75,7 @@ CASES = [
     ("previous_snapshot_date", lambda h: S.previous_snapshot_date(h), Q.PREVIOUS_SNAPSHOT_DATE),
     ("rows_on_latest", lambda h: S.rows_on_latest(h), Q.ROWS_ON_LATEST),
     ("rows_before_latest", lambda h: S.rows_before_latest(h), Q.ROWS_BEFORE_LATEST),
+    ("rows_on_previous_date", lambda h: S.rows_on_previous_date(h), Q.ROWS_ON_PREVIOUS_DATE),
     ("current_totals", lambda h: S.current_totals(h), Q.CURRENT_TOTALS),
     ("previous_totals", lambda h: S.previous_totals(h), Q.PREVIOUS_TOTALS),
     ("join_previous_totals", lambda h: S.join_previous_totals(S.current_totals(h), S.previous_totals(h)),
