@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a derived side may have to be broadcast. The per-index
-# date tables hold one or two rows per index, far below this bound.
+# date tables hold one or two rows per index and date, far below this bound.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+_scopes: list[list[DataFrame]] = []
+
+
+@contextmanager
+def small_table_scope() -> Iterator[None]:
+    """Release, on leaving the block, the small tables cached by joins inside it.
+
+    Long-running jobs, such as a stream that refines on every micro-batch, run
+    each unit of work in a scope so that cached date tables do not accumulate.
+    Releasing a cache never changes a result; a later use recomputes it.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for df in _scopes.pop():
+            df.unpersist()
+
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -18,10 +37,13 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: s
 
     The small side is computed once and cached, and its row count is checked:
     at most ``row_limit`` rows are broadcast to every executor, so the big side
-    is never shuffled and a hot key cannot overload one task. A larger side falls
-    back to a shuffle join, where adaptive execution splits skewed partitions.
+    is never shuffled and a hot key cannot overload one task. A larger side
+    falls back to a shuffle join, where adaptive execution splits skewed
+    partitions. A lost executor only means the cached side is recomputed.
     """
     small = small.cache()
+    if _scopes:
+        _scopes[-1].append(small)
     if small.count() <= row_limit:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carteira.operators.joins import small_table_scope
 from carteira.plans.refine import refine_and_publish
 from carteira.schemas import HISTORY_SCHEMA
 from carteira.sources.tables import read_history
@@ -41,10 +42,11 @@ def refresh_on_arrival(spark: SparkSession, landing: str, checkpoint: str, table
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        history = read_history(spark, landing)
-        result = refine_and_publish(spark, history, table, table_path, quality_path,
-                                    context=f"refresh_batch_{batch_id}")
-        result.published.write.mode("overwrite").parquet(f"{runs_path}/batch_id={batch_id}")
+        with small_table_scope():
+            history = read_history(spark, landing)
+            result = refine_and_publish(spark, history, table, table_path, quality_path,
+                                        context=f"refresh_batch_{batch_id}")
+            result.published.write.mode("overwrite").parquet(f"{runs_path}/batch_id={batch_id}")
 
     return (landed_files(spark, landing, max_files_per_trigger).select("source_file").writeStream
             .foreachBatch(run).option("checkpointLocation", checkpoint)

@@ -43,3 +43,13 @@ def test_page_parsing_stays_in_the_jvm(spark, sf001):
 def test_top_movers_limits_groups_before_the_shuffle(spark, sf001):
     text = plan(top_movers(read_refined(spark, table_path(sf001, "refined_totals"))))
     assert "WindowGroupLimit" in text
+
+
+def test_scoped_small_tables_are_released(spark, sf001):
+    from carteira.operators.joins import small_table_scope
+    history = read_history(spark, table_path(sf001, "holding_snapshots"))
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    with small_table_scope():
+        first = snapshot_delta(history).collect()
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
+    assert sorted(first, key=repr) == sorted(snapshot_delta(history).collect(), key=repr)
