@@ -142,6 +142,14 @@ def approx_quantity_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.approx_quantity_quantiles(history(spark, tables))
 
 
+def weight_view_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.weight_view_mismatch(history(spark, tables))
+
+
+def share_class_changes(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.share_class_changes(history(spark, tables))
+
+
 def bad_date_rows(spark: SparkSession, tables: str) -> DataFrame:
     return quality.bad_date_rows(history(spark, tables))
 

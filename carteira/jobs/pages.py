@@ -27,6 +27,10 @@ def html_table_two_level_header(spark: SparkSession, tables: str) -> DataFrame:
     return html_tables.named_cells(pages(spark, tables), html_tables.SECTOR_VIEW)
 
 
+def capture_duration(spark: SparkSession, tables: str) -> DataFrame:
+    return html_tables.capture_duration(pages(spark, tables))
+
+
 def drop_footer_rows(spark: SparkSession, tables: str) -> DataFrame:
     return html_tables.drop_footer_report(pages(spark, tables))
 

@@ -186,3 +186,30 @@ def sector_reclassifications(history: DataFrame) -> DataFrame:
     return (per_company.where((F.col("_latest") == 1) & (F.col("_previous") == 1)
                               & (F.col("sectors_previous") != F.col("sectors_latest")))
             .select("index_code", F.col("company").alias("empresa"), "sectors_previous", "sectors_latest"))
+
+
+def weight_view_mismatch(history: DataFrame) -> DataFrame:
+    """Stored rows whose index weight from the code view differs from the weight
+    the sector view shows for the same ticker, with the difference
+    (sector minus code, rounded to 6 decimals) and how many rows carry it."""
+    both = history.where(F.col("weight_pct").isNotNull() & F.col("sector_weight_pct").isNotNull())
+    diff = F.round(F.col("sector_weight_pct") - F.col("weight_pct"), 6)
+    return (both.where(diff != 0)
+            .groupBy("index_code", "snapshot_date", "ticker", "weight_pct", "sector_weight_pct")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select("index_code", "snapshot_date", "ticker", "weight_pct", "sector_weight_pct",
+                    F.round(F.col("sector_weight_pct") - F.col("weight_pct"), 6).alias("difference"), "rows"))
+
+
+def share_class_changes(history: DataFrame) -> DataFrame:
+    """Tickers present on both of an index's newest two dates whose sorted sets
+    of share classes (Tipo) differ between them."""
+    tagged = tag_newest_two(history).where(F.col("ticker").isNotNull())
+    per_ticker = tagged.groupBy("index_code", "ticker").agg(
+        F.max((F.col("rank") == 1).cast("int")).alias("_latest"),
+        F.max((F.col("rank") == 2).cast("int")).alias("_previous"),
+        F.array_sort(F.collect_set(F.when(F.col("rank") == 2, F.col("Tipo")))).alias("classes_previous"),
+        F.array_sort(F.collect_set(F.when(F.col("rank") == 1, F.col("Tipo")))).alias("classes_latest"))
+    return (per_ticker.where((F.col("_latest") == 1) & (F.col("_previous") == 1)
+                             & (F.col("classes_previous") != F.col("classes_latest")))
+            .select("index_code", "ticker", "classes_previous", "classes_latest"))

@@ -106,3 +106,22 @@ k AS (SELECT index_code, company,
 SELECT index_code, company AS empresa, sectors_previous, sectors_latest
 FROM k WHERE in_l = 1 AND in_p = 1 AND sectors_previous <> sectors_latest
 """
+
+WEIGHT_VIEW_MISMATCH = """
+SELECT index_code, snapshot_date, ticker, weight_pct, sector_weight_pct,
+       round(sector_weight_pct - weight_pct, 6) AS difference, COUNT(*) AS rows
+FROM holding_snapshots
+WHERE weight_pct IS NOT NULL AND sector_weight_pct IS NOT NULL AND round(sector_weight_pct - weight_pct, 6) <> 0
+GROUP BY index_code, snapshot_date, ticker, weight_pct, sector_weight_pct
+"""
+
+SHARE_CLASS_CHANGES = f"""
+WITH {_TWO},
+k AS (SELECT index_code, ticker,
+             MAX(CASE WHEN rk = 1 THEN 1 ELSE 0 END) AS in_l, MAX(CASE WHEN rk = 2 THEN 1 ELSE 0 END) AS in_p,
+             list_sort(list_distinct(list(CASE WHEN rk = 2 THEN Tipo END))) AS classes_previous,
+             list_sort(list_distinct(list(CASE WHEN rk = 1 THEN Tipo END))) AS classes_latest
+      FROM t WHERE ticker IS NOT NULL GROUP BY index_code, ticker)
+SELECT index_code, ticker, classes_previous, classes_latest
+FROM k WHERE in_l = 1 AND in_p = 1 AND classes_previous <> classes_latest
+"""

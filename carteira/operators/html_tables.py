@@ -134,6 +134,18 @@ def named_cells(pages: DataFrame, view: str, footer_rows: int = FOOTER_ROWS) ->
                        F.col("row_no").cast("int").alias("row_no"), fields.alias("fields"))
 
 
+def capture_duration(pages: DataFrame, page_limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+    """Per index and day: the captures a collection read (both views, pages 1 to
+    ``page_limit``), the first and last capture times and the seconds between
+    them, to spot slow or retried collections."""
+    read = pages.where(F.col("view").isin(list(VIEWS)) & F.col("page_no").between(1, page_limit))
+    per_day = read.groupBy("index_code", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("captures"), F.min("captured_at").alias("first_capture"),
+        F.max("captured_at").alias("last_capture"))
+    seconds = F.unix_micros("last_capture") - F.unix_micros("first_capture")
+    return per_day.withColumn("seconds", (seconds / 1_000_000).cast("double"))
+
+
 def drop_footer_report(pages: DataFrame, footer_rows: int = FOOTER_ROWS) -> DataFrame:
     """Per page with a table: rows below the header and the rows kept after the
     last ``footer_rows`` are dropped."""

@@ -153,3 +153,18 @@ def test_matches_plain_python_reading(spark, tables, name, build, reference_cach
     if tables not in reference_cache:
         reference_cache[tables] = expected_reports([r.asDict() for r in p.collect()])
     assert normalise(tuple(r) for r in build(p).collect()) == normalise(reference_cache[tables][name])
+
+
+PAGE_SQL_CASES = [
+    ("page_capture_scan", H.page_capture_scan, "PAGE_CAPTURE_SCAN"),
+    ("capture_duration", H.capture_duration, "CAPTURE_DURATION"),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"], indirect=True)
+@pytest.mark.parametrize("name,build,sql", PAGE_SQL_CASES, ids=[c[0] for c in PAGE_SQL_CASES])
+def test_page_reports_match_sql(spark, tables, name, build, sql):
+    from carteira.operators import html_tables_sql
+    from tests.compare import assert_same_rows
+    assert_same_rows(build(read_index_pages(spark, table_path(tables, "index_pages"))),
+                     getattr(html_tables_sql, sql), tables)
