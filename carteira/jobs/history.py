@@ -146,6 +146,10 @@ def weight_view_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.weight_view_mismatch(history(spark, tables))
 
 
+def weight_drift(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.weight_drift(history(spark, tables))
+
+
 def share_class_changes(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.share_class_changes(history(spark, tables))
 

@@ -213,3 +213,21 @@ def share_class_changes(history: DataFrame) -> DataFrame:
     return (per_ticker.where((F.col("_latest") == 1) & (F.col("_previous") == 1)
                              & (F.col("classes_previous") != F.col("classes_latest")))
             .select("index_code", "ticker", "classes_previous", "classes_latest"))
+
+
+def weight_drift(history: DataFrame) -> DataFrame:
+    """Per index, tickers present on both of its newest two dates: the index
+    weight shown on each (repeated rows are copies, so the greatest is taken),
+    the change, and its rank among the index's tickers by absolute change
+    (largest first, ties by ticker). The window runs over one row per ticker."""
+    tagged = tag_newest_two(history).where(F.col("ticker").isNotNull())
+    per_ticker = tagged.groupBy("index_code", "ticker").agg(
+        F.max((F.col("rank") == 1).cast("int")).alias("_latest"),
+        F.max((F.col("rank") == 2).cast("int")).alias("_previous"),
+        F.max(F.when(F.col("rank") == 2, F.col("weight_pct"))).alias("weight_previous"),
+        F.max(F.when(F.col("rank") == 1, F.col("weight_pct"))).alias("weight_latest"))
+    both = per_ticker.where((F.col("_latest") == 1) & (F.col("_previous") == 1)).withColumn(
+        "drift", F.round(F.col("weight_latest") - F.col("weight_previous"), 6))
+    w = Window.partitionBy("index_code").orderBy(F.abs("drift").desc_nulls_last(), F.col("ticker"))
+    return both.select("index_code", "ticker", "weight_previous", "weight_latest", "drift",
+                       F.row_number().over(w).alias("rank"))

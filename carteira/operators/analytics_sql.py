@@ -125,3 +125,16 @@ k AS (SELECT index_code, ticker,
 SELECT index_code, ticker, classes_previous, classes_latest
 FROM k WHERE in_l = 1 AND in_p = 1 AND classes_previous <> classes_latest
 """
+
+WEIGHT_DRIFT = f"""
+WITH {_TWO},
+k AS (SELECT index_code, ticker,
+             MAX(CASE WHEN rk = 1 THEN 1 ELSE 0 END) AS in_l, MAX(CASE WHEN rk = 2 THEN 1 ELSE 0 END) AS in_p,
+             MAX(CASE WHEN rk = 2 THEN weight_pct END) AS weight_previous,
+             MAX(CASE WHEN rk = 1 THEN weight_pct END) AS weight_latest
+      FROM t WHERE ticker IS NOT NULL GROUP BY index_code, ticker),
+b AS (SELECT *, round(weight_latest - weight_previous, 6) AS drift FROM k WHERE in_l = 1 AND in_p = 1)
+SELECT index_code, ticker, weight_previous, weight_latest, drift,
+       CAST(row_number() OVER (PARTITION BY index_code ORDER BY abs(drift) DESC NULLS LAST, ticker) AS INTEGER) AS rank
+FROM b
+"""

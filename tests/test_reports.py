@@ -30,6 +30,7 @@ HISTORY_CASES = [
     ("sector_reclassifications", A.sector_reclassifications, AQ.SECTOR_RECLASSIFICATIONS),
     ("weight_view_mismatch", A.weight_view_mismatch, AQ.WEIGHT_VIEW_MISMATCH),
     ("share_class_changes", A.share_class_changes, AQ.SHARE_CLASS_CHANGES),
+    ("weight_drift", A.weight_drift, AQ.WEIGHT_DRIFT),
     ("bad_date_rows", Q.bad_date_rows, QQ.BAD_DATE_ROWS),
     ("date_text_report", Q.date_text_report, QQ.DATE_TEXT_REPORT),
     ("snapshot_date_labels", Q.snapshot_date_labels, QQ.SNAPSHOT_DATE_LABELS),
