@@ -22,8 +22,8 @@ _TAG = r"<[^>]*>"
 # White space, including the no-break spaces that &nbsp; stands for.
 _SPACE_RUN = "[\\s\\u00A0\\u2007\\u202F]+"
 
-# Named character references decoded in cell text; &amp; comes last so that
-# an escaped reference such as &amp;lt; is decoded only once.
+# Character references decoded in cell text, as the site's pages use them;
+# &amp; comes last so that an escaped reference such as &amp;lt; is decoded once.
 _ENTITIES = [
     ("&nbsp;", " "),
     ("&lt;", "<"),
