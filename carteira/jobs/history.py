@@ -150,6 +150,10 @@ def weight_drift(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.weight_drift(history(spark, tables))
 
 
+def sector_concentration(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.sector_concentration(history(spark, tables))
+
+
 def share_class_changes(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.share_class_changes(history(spark, tables))
 

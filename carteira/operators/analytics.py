@@ -231,3 +231,31 @@ def weight_drift(history: DataFrame) -> DataFrame:
     w = Window.partitionBy("index_code").orderBy(F.abs("drift").desc_nulls_last(), F.col("ticker"))
     return both.select("index_code", "ticker", "weight_previous", "weight_latest", "drift",
                        F.row_number().over(w).alias("rank"))
+
+
+def sector_concentration(history: DataFrame) -> DataFrame:
+    """Per index: how concentrated its index weight is across sectors on the
+    newest date, as the Herfindahl index of sector shares (sum of squared
+    shares, 1 when one sector holds everything), and the same on the previous
+    date with the change (0 without a previous date, like the refine).
+
+    Rows without a weight are left out; a null sector counts as one sector.
+    Aggregations run over sector totals, never over rows.
+    """
+    tagged = tag_newest_two(history).where(F.col("weight_pct").isNotNull())
+    sectors = tagged.groupBy("index_code", "rank", "Setor").agg(F.sum("weight_pct").alias("w"))
+    total = F.sum("w").over(Window.partitionBy("index_code", "rank"))
+    shares = sectors.withColumn("share", F.when(total != 0, F.col("w") / total))
+    per_date = shares.groupBy("index_code", "rank").agg(
+        F.count(F.lit(1)).alias("sectors"), F.sum(F.col("share") * F.col("share")).alias("hhi"))
+    latest = F.col("rank") == 1
+    per_index = per_date.groupBy("index_code").agg(
+        F.max(F.when(latest, F.col("sectors"))).alias("sectors"),
+        F.max(F.when(latest, F.col("hhi"))).alias("hhi"),
+        F.max(F.when(F.col("rank") == 2, F.col("hhi"))).alias("hhi_previous"),
+        F.max(latest.cast("int")).alias("_latest"))
+    dates = ranked_dates(history, newest=1).select("index_code", "Data")
+    change = F.when(F.col("hhi_previous").isNull(), F.lit(0.0)).otherwise(F.col("hhi") - F.col("hhi_previous"))
+    return (per_index.where(F.col("_latest") == 1).join(dates, "index_code")
+            .select("index_code", "Data", "sectors", F.round("hhi", 6).alias("hhi"),
+                    F.round("hhi_previous", 6).alias("hhi_previous"), F.round(change, 6).alias("change")))

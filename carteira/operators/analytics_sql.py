@@ -138,3 +138,16 @@ SELECT index_code, ticker, weight_previous, weight_latest, drift,
        CAST(row_number() OVER (PARTITION BY index_code ORDER BY abs(drift) DESC NULLS LAST, ticker) AS INTEGER) AS rank
 FROM b
 """
+
+SECTOR_CONCENTRATION = f"""
+WITH {_TWO},
+s AS (SELECT index_code, rk, Setor, SUM(weight_pct) AS w FROM t WHERE weight_pct IS NOT NULL GROUP BY index_code, rk, Setor),
+sh AS (SELECT *, CASE WHEN SUM(w) OVER (PARTITION BY index_code, rk) <> 0
+                      THEN w / SUM(w) OVER (PARTITION BY index_code, rk) END AS share FROM s),
+d AS (SELECT index_code, rk, COUNT(*) AS sectors, SUM(share * share) AS hhi FROM sh GROUP BY index_code, rk),
+l AS (SELECT * FROM d WHERE rk = 1), p AS (SELECT * FROM d WHERE rk = 2)
+SELECT l.index_code, strftime(r.d, '%d-%m-%Y') AS Data, l.sectors, round(l.hhi, 6) AS hhi,
+       round(p.hhi, 6) AS hhi_previous,
+       round(CASE WHEN p.hhi IS NULL THEN 0.0 ELSE l.hhi - p.hhi END, 6) AS change
+FROM l JOIN r ON r.index_code = l.index_code AND r.rk = 1 LEFT JOIN p ON p.index_code = l.index_code
+"""

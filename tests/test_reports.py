@@ -31,6 +31,7 @@ HISTORY_CASES = [
     ("weight_view_mismatch", A.weight_view_mismatch, AQ.WEIGHT_VIEW_MISMATCH),
     ("share_class_changes", A.share_class_changes, AQ.SHARE_CLASS_CHANGES),
     ("weight_drift", A.weight_drift, AQ.WEIGHT_DRIFT),
+    ("sector_concentration", A.sector_concentration, AQ.SECTOR_CONCENTRATION),
     ("bad_date_rows", Q.bad_date_rows, QQ.BAD_DATE_ROWS),
     ("date_text_report", Q.date_text_report, QQ.DATE_TEXT_REPORT),
     ("snapshot_date_labels", Q.snapshot_date_labels, QQ.SNAPSHOT_DATE_LABELS),
@@ -139,3 +140,9 @@ def test_overlap_of_invented_indexes(spark):
 def test_golden_sector_reclassification(spark):
     got = [tuple(r) for r in A.sector_reclassifications(history_df(spark, GOLDEN)).collect()]
     assert got == [("IBOV", "MUDA", ["Varejo"], ["Energia"])]
+
+
+def test_concentration_of_one_sector_is_one(spark):
+    rows = [("10-03-2025", t, t, "Energia", 1) for t in ["A3", "B3"]]
+    (row,) = A.sector_concentration(history_df(spark, rows)).collect()
+    assert (row["sectors"], row["hhi"], row["hhi_previous"], row["change"]) == (1, 1.0, None, 0.0)
