@@ -54,6 +54,7 @@ def test_null_guarded_diff(spark):
 
 
 def test_clean_text(spark):
+    # Made-up cell markup for the test.
     texts = ["<span> ON&nbsp;&nbsp;NM </span>", "B&amp;T S/A", "<!---->\n   TELMO  INVEST  ", "", "<b></b>",
              "a &amp;lt; b"]
     got = [r[0] for r in one_column(spark, texts).select(clean_text("v")).collect()]
@@ -61,6 +62,7 @@ def test_clean_text(spark):
 
 
 def test_first_table_ignores_scripts_and_later_tables(spark):
+    # A made-up page: a script and a comment that contain table markup, then two tables.
     html = ("<script>var s = '<table><tr><td>no</td></tr></table>';</script><!-- <table> -->"
             "<table id=a><tr><td>yes</td></tr></table><table class=legenda><tr><td>x</td></tr></table>")
     df = one_column(spark, [html, "<p>error</p>", None])
