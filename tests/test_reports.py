@@ -146,3 +146,11 @@ def test_concentration_of_one_sector_is_one(spark):
     rows = [("10-03-2025", t, t, "Energia", 1) for t in ["A3", "B3"]]
     (row,) = A.sector_concentration(history_df(spark, rows)).collect()
     assert (row["sectors"], row["hhi"], row["hhi_previous"], row["change"]) == (1, 1.0, None, 0.0)
+
+
+def test_global_sum_overflow_fails(spark):
+    big = history_df(spark, [("10-03-2025", "A3", "A", "S", 2**62), ("10-03-2025", "B3", "B", "S", 2**62)])
+    with pytest.raises(Exception):
+        G.global_aggregate(big, G.HISTORY_TOTAL_AGGREGATES).collect()
+    (row,) = G.global_aggregate(history_df(spark, []), G.HISTORY_TOTAL_AGGREGATES).collect()
+    assert tuple(row) == (0, None, None, None)
