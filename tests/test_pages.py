@@ -158,6 +158,11 @@ def test_matches_plain_python_reading(spark, tables, name, build, reference_cach
 PAGE_SQL_CASES = [
     ("page_capture_scan", H.page_capture_scan, "PAGE_CAPTURE_SCAN"),
     ("capture_duration", H.capture_duration, "CAPTURE_DURATION"),
+    ("drop_footer_rows", H.drop_footer_report, "DROP_FOOTER_ROWS"),
+    ("union_pages", H.union_pages_report, "UNION_PAGES"),
+    ("page_coverage", H.page_coverage, "PAGE_COVERAGE"),
+    ("failed_capture_quarantine", H.failed_capture_quarantine, "FAILED_CAPTURE_QUARANTINE"),
+    ("stamp_snapshot_date", H.stamp_report, "STAMP_SNAPSHOT_DATE"),
 ]
 
 
