@@ -68,3 +68,24 @@ SELECT index_code, snapshot_date, strftime(snapshot_date, '%d-%m-%Y') AS Data, C
 FROM r WHERE view = 'code' AND page_no BETWEEN 1 AND 5 AND data_rows > 0
 GROUP BY index_code, snapshot_date
 """
+
+# Cleaned text of a cell's inner markup c: tags removed, character references
+# decoded, white space collapsed and trimmed, empty as null.
+_CLEAN = (
+    "nullif(trim(regexp_replace(replace(replace(replace(replace(replace(replace(replace("
+    "regexp_replace(c, '<[^>]*>', '', 'g'), '&nbsp;', ' '), '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), "
+    "'&#39;', ''''), '&apos;', ''''), '&amp;', '&'), '[\\s\\x{00A0}\\x{2007}\\x{202F}]+', ' ', 'g')), '')"
+)
+
+PARSE_GROUPED_INTEGER = f"""
+WITH {_PAGES},
+cells AS (SELECT capture_id, hdr, data_rows,
+                 list_transform(regexp_extract_all(tbl, '(?is)<tr\\b[^>]*>(.*?)</tr\\s*>', 1),
+                                lambda t: list_transform(regexp_extract_all(t, '(?is)<t[dh]\\b[^>]*>(.*?)</t[dh]\\s*>', 1),
+                                                         lambda c: {_CLEAN})) AS rc
+          FROM r WHERE view = 'code' AND data_rows > 0),
+d AS (SELECT capture_id, hdr, rc, unnest(range(1, data_rows + 1)) AS row_no FROM cells),
+t AS (SELECT capture_id, CAST(row_no AS INTEGER) AS row_no,
+             rc[hdr + row_no][list_position(rc[1], 'Qtde. Teórica')] AS qty_text FROM d)
+SELECT capture_id, row_no, qty_text, CAST(replace(qty_text, '.', '') AS BIGINT) AS qty FROM t
+"""

@@ -163,6 +163,7 @@ PAGE_SQL_CASES = [
     ("page_coverage", H.page_coverage, "PAGE_COVERAGE"),
     ("failed_capture_quarantine", H.failed_capture_quarantine, "FAILED_CAPTURE_QUARANTINE"),
     ("stamp_snapshot_date", H.stamp_report, "STAMP_SNAPSHOT_DATE"),
+    ("parse_grouped_integer", H.quantity_cells, "PARSE_GROUPED_INTEGER"),
 ]
 
 
