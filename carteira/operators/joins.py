@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # date tables hold one or two rows per index and date, far below this bound.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Largest number of distinct key values pushed to the big side's scan as a filter.
+PUSHDOWN_VALUE_LIMIT = 1_000
+
 _scopes: list[list[DataFrame]] = []
 
 
@@ -32,7 +35,7 @@ def small_table_scope() -> Iterator[None]:
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               row_limit: int = BROADCAST_ROW_LIMIT, prune: str | None = None) -> DataFrame:
     """Join ``big`` with a derived table that is expected to be small.
 
     The small side is computed once and cached, and its row count is checked:
@@ -40,10 +43,20 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: s
     is never shuffled and a hot key cannot overload one task. A larger side
     falls back to a shuffle join, where adaptive execution splits skewed
     partitions. A lost executor only means the cached side is recomputed.
+
+    With ``prune`` naming a join key of an inner or semi join, the distinct
+    values of that key on the small side (at most :data:`PUSHDOWN_VALUE_LIMIT`)
+    also filter the big side, where the filter reaches the Parquet scan and
+    skips row groups whose statistics exclude them: picking the newest dates
+    then reads the files of those days, not the whole history.
     """
     small = small.cache()
     if _scopes:
         _scopes[-1].append(small)
     if small.count() <= row_limit:
+        if prune is not None and how in ("inner", "left_semi"):
+            values = [r[0] for r in small.select(prune).distinct().limit(PUSHDOWN_VALUE_LIMIT + 1).collect()]
+            if len(values) <= PUSHDOWN_VALUE_LIMIT:
+                big = big.where(F.col(prune).isin(values))
         small = F.broadcast(small)
     return big.join(small, on, how)

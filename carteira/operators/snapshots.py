@@ -97,20 +97,20 @@ def previous_snapshot_date(history: DataFrame, as_of: dt.date | str | None = Non
 def tag_newest_two(history: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Valid rows of each index's two newest dates, with ``date`` and ``rank`` 1 (latest) or 2."""
     newest = ranked_dates(history, newest=2, as_of=as_of).select("index_code", "Data", "date", "rank")
-    return join_small(history, newest, ["index_code", "Data"])
+    return join_small(history, newest, ["index_code", "Data"], prune="Data")
 
 
 def rows_on_latest(history: DataFrame) -> DataFrame:
     """Every row whose ``Data`` is its index's greatest valid date, columns unchanged."""
     latest = ranked_dates(history, newest=1).select("index_code", "Data")
-    return join_small(history, latest, ["index_code", "Data"]).select(*history.columns)
+    return join_small(history, latest, ["index_code", "Data"], prune="Data").select(*history.columns)
 
 
 def rows_on_previous_date(history: DataFrame) -> DataFrame:
     """Every row whose ``Data`` is its index's previous valid date, columns
     unchanged: the parsed date that selected them is dropped again."""
     previous = ranked_dates(history, newest=2).where(F.col("rank") == 2).select("index_code", "Data")
-    return join_small(history, previous, ["index_code", "Data"]).select(*history.columns)
+    return join_small(history, previous, ["index_code", "Data"], prune="Data").select(*history.columns)
 
 
 def rows_before_latest(history: DataFrame) -> DataFrame:

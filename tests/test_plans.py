@@ -53,3 +53,9 @@ def test_scoped_small_tables_are_released(spark, sf001):
         first = snapshot_delta(history).collect()
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= before
     assert sorted(first, key=repr) == sorted(snapshot_delta(history).collect(), key=repr)
+
+
+def test_newest_dates_reach_the_parquet_scan(spark, sf001):
+    text = plan(snapshot_delta(read_history(spark, table_path(sf001, "holding_snapshots"))))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line and "In(Data" in line]
+    assert pushed, "the newest dates should be pushed to the scan as an IN filter"
