@@ -53,14 +53,11 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: s
     small = small.cache()
     if _scopes:
         _scopes[-1].append(small)
-    pushing = prune is not None and how in ("inner", "left_semi")
-    # One job computes the small side, counts it and, when pushing, gathers its key values.
-    checks = [F.count(F.lit(1)).alias("rows")]
-    if pushing:
-        checks.append(F.collect_set(prune).alias("values"))
-    summary = small.agg(*checks).first()
-    if summary["rows"] <= row_limit:
-        if pushing and len(summary["values"]) <= PUSHDOWN_VALUE_LIMIT:
-            big = big.where(F.col(prune).isin(summary["values"]))
+    if small.count() <= row_limit:
+        if prune is not None and how in ("inner", "left_semi"):
+            # Bounded twice: the side is within row_limit, and at most one value more than the limit is fetched.
+            values = [r[0] for r in small.select(prune).distinct().limit(PUSHDOWN_VALUE_LIMIT + 1).collect()]
+            if len(values) <= PUSHDOWN_VALUE_LIMIT:
+                big = big.where(F.col(prune).isin(values))
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -59,3 +59,15 @@ def test_newest_dates_reach_the_parquet_scan(spark, sf001):
     text = plan(snapshot_delta(read_history(spark, table_path(sf001, "holding_snapshots"))))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line and "In(Data" in line]
     assert pushed, "the newest dates should be pushed to the scan as an IN filter"
+
+
+def test_small_join_fallback_gives_the_same_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from carteira.operators.joins import join_small
+    history = read_history(spark, table_path(sf001, "holding_snapshots"))
+    labels = history.groupBy("index_code", "Data").agg(F.count(F.lit(1)).alias("n"))
+    fast = join_small(history, labels, ["index_code", "Data"], prune="Data")
+    slow = join_small(history, labels, ["index_code", "Data"], row_limit=0, prune="Data")
+    assert "BroadcastHashJoin" not in final_plan(slow)
+    assert fast.count() == slow.count() == history.where(F.col("Data").isNotNull()).count()
