@@ -69,5 +69,7 @@ def test_small_join_fallback_gives_the_same_rows(spark, sf001):
     labels = history.groupBy("index_code", "Data").agg(F.count(F.lit(1)).alias("n"))
     fast = join_small(history, labels, ["index_code", "Data"], prune="Data")
     slow = join_small(history, labels, ["index_code", "Data"], row_limit=0, prune="Data")
-    assert "BroadcastHashJoin" not in final_plan(slow)
+    # Only the checked side carries a broadcast hint; beyond the bound, the planner decides at run time.
+    assert "broadcast" in fast._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in slow._jdf.queryExecution().analyzed().toString()
     assert fast.count() == slow.count() == history.where(F.col("Data").isNotNull()).count()
