@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m carteira", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function> of carteira.jobs, e.g. history.snapshot_delta")
     parser.add_argument("tables", help="folder holding index_pages, holding_snapshots and refined_totals")
-    parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; the cluster's default when left out")
     parser.add_argument("--rows", type=int, default=20, help="rows to show (default 20)")
     args = parser.parse_args(argv)
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = job(spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
 
