@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carteira.session import shared_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
@@ -84,12 +86,17 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The measurements of every text and ``failed``, with bit i set when rule i fails."""
+    """The measurements of every text and ``failed``, with bit i set when rule i fails.
+
+    The ledger is stored in the cluster's checkpoint folder. Policies then read only this small table; a filter on
+    an unstored one would be pushed down into the measurements and evaluate them many times.
+    """
+    shared_dir(docs.sparkSession)
     bits = [F.when(F.expr(rule.fails), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, rule in enumerate(rules)]
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measure(docs).withColumn("failed", failed)
+    return measure(docs).withColumn("failed", failed).checkpoint()
 
 
 def passes(policy: str = CURRENT_POLICY, policies: Mapping[str, Sequence[str]] = POLICIES) -> Column:
