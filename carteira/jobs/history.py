@@ -106,6 +106,10 @@ def constituent_changes(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.constituent_changes(history(spark, tables))
 
 
+def constituent_turnover(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.constituent_turnover(history(spark, tables))
+
+
 def sector_reclassifications(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.sector_reclassifications(history(spark, tables))
 

@@ -174,6 +174,31 @@ def constituent_changes(history: DataFrame) -> DataFrame:
             .select("index_code", "ticker", status.alias("status"), "qty_latest", "qty_previous"))
 
 
+def constituent_turnover(history: DataFrame) -> DataFrame:
+    """Per index and month, how many tickers entered or left between consecutive dates.
+
+    Each valid date is compared with the index's previous one, in the month of
+    the later date. ``tickers`` counts those on either side of the month's
+    comparisons, and ``turnover`` is the share that entered or left at least once.
+    """
+    by_date = Window.partitionBy("index_code").orderBy("date")
+    dates = index_dates(history).select(
+        "index_code", "Data", F.when(F.lag("date").over(by_date).isNotNull(), F.col("date")).alias("own"),
+        F.lead("date").over(by_date).alias("next"))
+    held = history.where(F.col("ticker").isNotNull()).select("index_code", "Data", "ticker").distinct()
+    sides = F.explode(F.array(F.struct(F.col("own").alias("date"), F.lit(1).alias("later")),
+                              F.struct(F.col("next").alias("date"), F.lit(0).alias("later"))))
+    compared = (join_small(held, dates, ["index_code", "Data"]).select("index_code", "ticker", sides.alias("side"))
+                .where(F.col("side.date").isNotNull()).groupBy("index_code", "ticker", "side.date")
+                .agg(F.min("side.later").alias("only_later"), (1 - F.max("side.later")).alias("only_earlier")))
+    tickers = compared.groupBy("index_code", F.trunc("date", "month").alias("month"), "ticker").agg(
+        F.max("only_later").alias("entered"), F.max("only_earlier").alias("left"))
+    moved = F.sum(F.greatest("entered", "left")) / F.count(F.lit(1))
+    return tickers.groupBy("index_code", "month").agg(
+        F.count(F.lit(1)).alias("tickers"), F.sum("entered").cast("long").alias("entered"),
+        F.sum("left").cast("long").alias("left"), moved.alias("turnover"))
+
+
 def sector_reclassifications(history: DataFrame) -> DataFrame:
     """Companies present on both of an index's newest two dates whose sorted
     sets of sectors differ between them."""

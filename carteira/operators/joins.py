@@ -2,62 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a derived side may have to be broadcast. The per-index
-# date tables hold one or two rows per index and date, far below this bound.
-BROADCAST_ROW_LIMIT = 1_000_000
+from carteira.session import shared_dir
 
-# Largest number of distinct key values pushed to the big side's scan as a filter.
-PUSHDOWN_VALUE_LIMIT = 1_000
-
-_scopes: list[list[DataFrame]] = []
-
-
-@contextmanager
-def small_table_scope() -> Iterator[None]:
-    """Release, on leaving the block, the small tables cached by joins inside it.
-
-    Long-running jobs, such as a stream that refines on every micro-batch, run
-    each unit of work in a scope so that cached date tables do not accumulate.
-    Releasing a cache never changes a result; a later use recomputes it.
-    """
-    _scopes.append([])
-    try:
-        yield
-    finally:
-        for df in _scopes.pop():
-            df.unpersist()
+# Largest size of a derived side, written out as text, that is broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
-               row_limit: int = BROADCAST_ROW_LIMIT, prune: str | None = None) -> DataFrame:
+               byte_limit: int = BROADCAST_BYTES, prune: str | None = None) -> DataFrame:
     """Join ``big`` with a derived table that is expected to be small.
 
-    The small side is computed once and cached, and its row count is checked:
-    at most ``row_limit`` rows are broadcast to every executor, so the big side
-    is never shuffled and a hot key cannot overload one task. A larger side
-    falls back to a shuffle join, where adaptive execution splits skewed
-    partitions. A lost executor only means the cached side is recomputed.
-
-    With ``prune`` naming a join key of an inner or semi join, the distinct
-    values of that key on the small side (at most :data:`PUSHDOWN_VALUE_LIMIT`)
-    also filter the big side, where the filter reaches the Parquet scan and
-    skips row groups whose statistics exclude them: picking the newest dates
-    then reads the files of those days, not the whole history.
+    The small side is computed once and written to the cluster's checkpoint
+    folder. Unlike a cached table, it belongs to this join alone, so a later run
+    in the same session sees files that have landed since. At most
+    ``byte_limit`` bytes are broadcast to every executor, so the big side is not
+    shuffled and a hot key cannot overload one task. A larger side is joined
+    through a shuffle, where adaptive execution splits skewed partitions.
+
+    With ``prune`` naming a join key of an inner or semi join, the values of that
+    key on a broadcast side also filter the big side. The filter reaches the
+    Parquet scan and skips row groups whose statistics exclude the values:
+    picking the newest dates then reads the files of those days, not the whole
+    history.
     """
-    small = small.cache()
-    if _scopes:
-        _scopes[-1].append(small)
-    if small.count() <= row_limit:
+    shared_dir(big.sparkSession)
+    small = small.checkpoint()
+    size = small.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= byte_limit:
         if prune is not None and how in ("inner", "left_semi"):
-            # Bounded twice: the side is within row_limit, and at most one value more than the limit is fetched.
-            values = [r[0] for r in small.select(prune).distinct().limit(PUSHDOWN_VALUE_LIMIT + 1).collect()]
-            if len(values) <= PUSHDOWN_VALUE_LIMIT:
-                big = big.where(F.col(prune).isin(values))
+            # Part of a side that was just found to be small.
+            big = big.where(F.col(prune).isin([r[0] for r in small.select(prune).distinct().collect()]))
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -48,16 +48,6 @@ def date_labels(history: DataFrame, as_of: dt.date | str | None = None) -> DataF
     return _as_of(labels.withColumn("date", parse_snapshot_date("Data")).where(F.col("date").isNotNull()), as_of)
 
 
-def valid_rows(history: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Rows whose ``Data`` is a valid date, with it parsed as ``date``.
-
-    With ``as_of``, rows dated after that cut-off are left out as well. Rows are
-    matched to the broadcast label table by (index, text), so no row is parsed.
-    """
-    labels = date_labels(history, as_of).select("index_code", "Data", "date")
-    return join_small(history, labels, ["index_code", "Data"])
-
-
 def rename_for_refine(history: DataFrame) -> DataFrame:
     """The refine job's names: ticker as codigo, company as empresa, quantity as quantidade."""
     return history.withColumnsRenamed({"ticker": "codigo", "company": "empresa", "theoretical_qty": "quantidade"})
@@ -94,9 +84,13 @@ def previous_snapshot_date(history: DataFrame, as_of: dt.date | str | None = Non
     return ranked.select("index_code", F.col("date").alias("latest"), F.col("previous_date").alias("previous"))
 
 
-def tag_newest_two(history: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Valid rows of each index's two newest dates, with ``date`` and ``rank`` 1 (latest) or 2."""
-    newest = ranked_dates(history, newest=2, as_of=as_of).select("index_code", "Data", "date", "rank")
+def tag_newest_two(history: DataFrame, as_of: dt.date | str | None = None,
+                   ranks: Sequence[int] = (1, 2)) -> DataFrame:
+    """Valid rows of each index's two newest dates, with ``date`` and ``rank`` 1 (latest) or 2.
+
+    With only one of the ``ranks``, only that date's rows are read."""
+    newest = ranked_dates(history, newest=2, as_of=as_of).where(F.col("rank").isin(*ranks)).select(
+        "index_code", "Data", "date", "rank")
     return join_small(history, newest, ["index_code", "Data"], prune="Data")
 
 
@@ -141,14 +135,14 @@ def current_totals(history: DataFrame, as_of: dt.date | str | None = None,
     Share classes and repeated rows add up; a null company or sector forms its
     own group; the total is null when every quantity is null.
     """
-    totals = _group_totals(tag_newest_two(history, as_of), 1, keys, "quantidade_total", with_date=True)
+    totals = _group_totals(tag_newest_two(history, as_of, ranks=(1,)), 1, keys, "quantidade_total", with_date=True)
     return totals.select("index_code", keys[0], "Data", *keys[1:], "quantidade_total")
 
 
 def previous_totals(history: DataFrame, as_of: dt.date | str | None = None,
                     keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per index, company and sector on the previous date: ``quantidade_total_previous``."""
-    return _group_totals(tag_newest_two(history, as_of), 2, keys, "quantidade_total_previous", with_date=False)
+    return _group_totals(tag_newest_two(history, as_of, ranks=(2,)), 2, keys, "quantidade_total_previous", with_date=False)
 
 
 def join_previous_totals(current: DataFrame, previous: DataFrame,
@@ -207,7 +201,7 @@ def first_snapshot_default(history: DataFrame) -> DataFrame:
     Every previous total is null and every change is a 64-bit 0, in the same
     seven-column schema as :func:`snapshot_delta`.
     """
-    tagged = rename_for_refine(tag_newest_two(history)).where(F.col("rank") == 1)
+    tagged = rename_for_refine(tag_newest_two(history, ranks=(1,)))
     return compare_newest_two(tagged, measure="quantidade")
 
 

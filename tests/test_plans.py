@@ -20,8 +20,7 @@ def final_plan(df) -> str:
 def test_delta_reads_only_the_columns_it_needs(spark, sf001):
     text = plan(snapshot_delta(read_history(spark, table_path(sf001, "holding_snapshots"))))
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", text))
-    assert schemas == {"struct<index_code:string,company:string,theoretical_qty:bigint,Data:string,Setor:string>",
-                       "struct<index_code:string,Data:string>"}, schemas
+    assert schemas == {"struct<index_code:string,company:string,theoretical_qty:bigint,Data:string,Setor:string>"}
 
 
 def test_delta_stays_in_the_jvm_and_broadcasts_the_date_table(spark, sf001):
@@ -45,14 +44,27 @@ def test_top_movers_limits_groups_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
-def test_scoped_small_tables_are_released(spark, sf001):
-    from carteira.operators.joins import small_table_scope
-    history = read_history(spark, table_path(sf001, "holding_snapshots"))
-    before = len(spark.sparkContext._jsc.getPersistentRDDs())
-    with small_table_scope():
-        first = snapshot_delta(history).collect()
-    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= before
-    assert sorted(first, key=repr) == sorted(snapshot_delta(history).collect(), key=repr)
+def test_a_second_run_sees_files_that_landed_since(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from carteira.schemas import HISTORY_COLUMNS
+
+    def land(day: dt.date) -> None:
+        """Write one snapshot row, invented for the test, without Spark's knowledge."""
+        row = {"index_code": "XAAA", "snapshot_date": day, "ticker": "NOVA3", "company": "NOVA", "Tipo": "ON",
+               "theoretical_qty": day.day, "weight_pct": 1.0, "Data": f"{day:%d-%m-%Y}", "Setor": "S / T",
+               "sector_weight_pct": 1.0, "sector_cum_weight_pct": 1.0, "source_file": f"raw/{day}",
+               "loaded_at": dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)}
+        pq.write_table(pa.Table.from_pylist([{c: row[c] for c in HISTORY_COLUMNS}]), tmp_path / f"{day}.parquet")
+
+    land(dt.date(2025, 4, 15))
+    assert [r.Data for r in snapshot_delta(read_history(spark, str(tmp_path))).collect()] == ["15-04-2025"]
+    land(dt.date(2025, 6, 30))
+    newest = snapshot_delta(read_history(spark, str(tmp_path))).collect()
+    assert [(r.Data, r.diff_quantidade) for r in newest] == [("30-06-2025", 15)]
 
 
 def test_newest_dates_reach_the_parquet_scan(spark, sf001):
@@ -68,7 +80,7 @@ def test_small_join_fallback_gives_the_same_rows(spark, sf001):
     history = read_history(spark, table_path(sf001, "holding_snapshots"))
     labels = history.groupBy("index_code", "Data").agg(F.count(F.lit(1)).alias("n"))
     fast = join_small(history, labels, ["index_code", "Data"], prune="Data")
-    slow = join_small(history, labels, ["index_code", "Data"], row_limit=0, prune="Data")
+    slow = join_small(history, labels, ["index_code", "Data"], byte_limit=0, prune="Data")
     # Only the checked side carries a broadcast hint; beyond the bound, the planner decides at run time.
     assert "broadcast" in fast._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in slow._jdf.queryExecution().analyzed().toString()

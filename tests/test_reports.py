@@ -154,3 +154,15 @@ def test_global_sum_overflow_fails(spark):
         G.global_aggregate(big, G.HISTORY_TOTAL_AGGREGATES).collect()
     (row,) = G.global_aggregate(history_df(spark, []), G.HISTORY_TOTAL_AGGREGATES).collect()
     assert tuple(row) == (0, None, None, None)
+
+
+def test_turnover_counts_tickers_that_moved_within_a_month(spark):
+    from carteira.operators.analytics import constituent_turnover
+
+    # Made-up holdings: B leaves and comes back in February, C enters in March.
+    held = {"31-01-2025": "AB", "03-02-2025": "A", "04-02-2025": "AB", "03-03-2025": "ABC", "bad": "Z"}
+    rows = [("X", day, ticker) for day, tickers in held.items() for ticker in tickers] + [("X", "31-01-2025", "A"), ("Y", "31-01-2025", "A")]
+    history = spark.createDataFrame(rows, "index_code string, Data string, ticker string")
+    found = constituent_turnover(history).orderBy("month").collect()
+    assert [(r.index_code, str(r.month), r.tickers, r.entered, r.left, r.turnover) for r in found] == [
+        ("X", "2025-02-01", 2, 1, 1, 0.5), ("X", "2025-03-01", 3, 1, 0, 1 / 3)]
