@@ -4,10 +4,11 @@ Two texts link when their sets of five-word shingles have a Jaccard similarity
 of at least 0.8. Nothing is sampled, so no link is missed:
 
 1. Equal sets are merged first, so exact copies cost nothing further.
-2. Similar sets share one of their rarest shingles: in any fixed order of all
-   shingles, the first fifth of both sets has one in common. Each text is
-   posted under its first fifth only, rare shingles first, so that passages
-   repeated across the corpus do not bring unrelated texts together.
+2. Similar sets share some of their rarest shingles: in any fixed order of all
+   shingles, the first quarter of both sets has a twentieth in common. Each text
+   is posted under its first quarter only, rare shingles first, and goes on only
+   if enough of them are shared. So passages repeated across the corpus do not
+   bring unrelated texts together.
 3. Texts posted under a common shingle are searched together. A set needs a
    known number of shingles in common with a similar one, which DivideSkip
    finds in an inverted index: short lists are merged and counted, and only
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.llm.components import connected_components
@@ -140,8 +141,7 @@ def search_similar(values: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int
 
 
 def _spanning_links(table: pa.Table) -> pa.Table:
-    """Links between the texts of a bin, only as many as connect what is similar. Search rows query all, and
-    the others are already searched among each other."""
+    """Links between the texts of a bin, only as many as connect what is similar."""
     column = table.column("text").combine_chunks()
     column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
     parts = [shingle_sets(texts) for texts in slices(column)]
@@ -194,7 +194,11 @@ def link_similar(docs: DataFrame) -> DataFrame:
     levels = spark.sparkContext.broadcast(common_levels(profile.where("counter IS NOT NULL").select("counter", "n")))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The first fifth of each set, in the order of how common shingles are and then of their hashes."""
+        """The first quarter of each set, in the order of how common shingles are and then of their hashes.
+
+        Sets with four fifths of the larger one in common share at least k of their first shingles when each posts
+        the fifth that may differ and k more. Here k is a twentieth of the set.
+        """
         for batch in batches:
             for texts in slices(batch.column("text")):
                 values, bounds = shingle_sets(texts)
@@ -206,17 +210,23 @@ def link_similar(docs: DataFrame) -> DataFrame:
                 place = np.arange(len(values)) - np.repeat(bounds[:-1], sizes)
                 chosen = np.zeros(len(sizes), dtype=bool)
                 chosen[first] = True
-                kept = (place <= (sizes - -(-4 * sizes // 5))[owner]) & chosen[owner]
+                kept = (place <= (sizes - -(-4 * sizes // 5) + sizes // 20)[owner]) & chosen[owner]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values[order][kept].view(np.int64)),
                      pa.array(set_keys(values, bounds)[owner[kept]])], ["shingle", "set_key"])
 
-    posted = docs.select("text").mapInArrow(post, "shingle long, set_key long").repartition("shingle")
-    shared = posted.groupBy("shingle").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("last"))
-    shared = shared.where("hub <> last").select("shingle", "hub")
-    pairs = posted.join(shared, "shingle").select("set_key", "hub").distinct()
-    owners = texts.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    members = pairs.join(owners, "set_key").checkpoint()
+    same = Window.partitionBy("shingle")
+    posted = docs.select("text").mapInArrow(post, "shingle long, set_key long")
+    shared = posted.withColumns({"hub": F.min("set_key").over(same), "last": F.max("set_key").over(same)})
+    shared = shared.where("hub <> last").groupBy("set_key", "hub").count().checkpoint()
+    owners = texts.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
+    # The other set may be a fifth smaller, and so the twentieth of this one that both must share.
+    enough = shared.groupBy("set_key").agg(F.sum("count").alias("n")).join(owners, "set_key").where(
+        F.col("n") > F.floor(F.col("n_shingles") / 25)).select("set_key", "doc_id")
+    members = shared.select("set_key", "hub").join(enough, "set_key")
+    several = members.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub")
+    members = members.join(several, "hub").checkpoint()
 
     # A hub with many texts is split into blocks; its own text is searched in each of them.
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / F.lit(BLOCK_TEXTS)).cast("int").alias("blocks"))
@@ -240,6 +250,6 @@ def link_similar(docs: DataFrame) -> DataFrame:
         more = _links_in_blocks(again.unionByName(everywhere).distinct(), docs)
         groups = connected_components(links.unionByName(more))
 
-    named = texts.join(owners.withColumnRenamed("doc_id", "owner"), "set_key", "left")
+    named = texts.join(owners.select("set_key", F.col("doc_id").alias("owner")), "set_key", "left")
     named = named.join(groups.withColumnRenamed("node", "owner"), "owner", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component", "owner", "doc_id").alias("component_id"))
