@@ -123,7 +123,7 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, max_texts: int = 5_000, s
     over the text count for the fit. Without labels every text scores one half.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
-    rows = docs.select("doc_id", "text").join(bounded_sample(known, max_texts), "doc_id").select("text", "label")
+    rows = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, max_texts)), "doc_id").select("text", "label")
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -83,6 +83,13 @@ def find_words(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
     return Words(starts, np.flatnonzero(final) + 1, np.searchsorted(starts, texts.offsets))
 
 
+def stems(texts: Texts, words: Words, length: int) -> Words:
+    """The same words cut to their first ``length`` characters; shorter ones stay whole."""
+    characters = np.append(np.flatnonzero((texts.data & 0xC0) != 0x80), np.full(length, len(texts.data)))
+    cut = characters[np.searchsorted(characters, words.starts) + length]
+    return Words(words.starts, np.minimum(words.ends, cut), words.bounds)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits (the finaliser of splitmix64)."""
     values = values ^ (values >> np.uint64(30))

@@ -2,11 +2,14 @@
 
 A lexicon of word scores is learnt from labelled texts: the log-odds of a word
 in toxic against other texts, shrunk by a Dirichlet prior that follows the
-word's overall frequency. In a text, each known word scores its log-odds and
+word's overall frequency. Stems are scored as well and stand in for words that
+are not in the lexicon, because in many languages an insult takes more endings
+than the labelled texts show. Of labelled near-copies only one counts, or every
+word of a text copied often would look toxic. In a text, each known word scores its log-odds and
 every word costs a little, so a stretch of words scores above zero only where
 toxic words crowd. One linear scan finds all maximal segments. The scores of
 segments in ordinary text follow an extreme-value law, which turns a text's
-segments into one statistic corrected for its length; a logistic curve fitted
+highest segment into a statistic corrected for its length; a logistic curve fitted
 on the same labelled texts makes that a probability.
 """
 
@@ -21,15 +24,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carteira.llm.jaccard_join import shingle_sets
 from carteira.llm.samples import bounded_sample
-from carteira.llm.text_arrays import NOT_ALPHANUMERIC, Texts, find_words, hash_words, slices
+from carteira.llm.text_arrays import NOT_ALPHANUMERIC, Texts, Words, find_words, hash_words, slices, stems
 
 SEGMENTS = "array<struct<start:int,end:int,score:double>>"
+# Characters of a stem. The mark keeps a stem's hash apart from that of the same letters as a word.
+STEM_LENGTH = 4
+_STEM_MARK = np.uint64(0xD6E8FEB86659FD93)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word scores by hash (sorted), the cost of a word, the extreme-value scale and the logistic curve."""
+    """Scores of words and stems by hash (sorted), the cost of a word, the extreme-value scale and the logistic curve."""
 
     words: np.ndarray
     scores: np.ndarray
@@ -39,13 +46,18 @@ class ToxicityModel:
     intercept: float
 
 
+def _hash_stems(texts: Texts, words: Words) -> np.ndarray:
+    return hash_words(texts, stems(texts, words, STEM_LENGTH)) ^ _STEM_MARK
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each distinct word of a slice, how many toxic and other texts hold it."""
+    """For each distinct word and stem of a slice, how many toxic and other texts hold it."""
     for batch in batches:
         labels = batch.column("label").to_numpy(zero_copy_only=False)
         for texts in slices(batch.column("text")):
             words = find_words(texts, NOT_ALPHANUMERIC)
-            pairs = np.stack([hash_words(texts, words), words.rows().astype(np.uint64)])
+            rows = words.rows().astype(np.uint64)
+            pairs = np.stack([np.concatenate([hash_words(texts, words), _hash_stems(texts, words)]), np.tile(rows, 2)])
             pairs = np.unique(pairs, axis=1) if pairs.size else pairs
             toxic = labels[texts.first + pairs[1].astype(np.int64)] == 1
             distinct, at = np.unique(pairs[0], return_inverse=True)
@@ -54,8 +66,26 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.bincount(at, ~toxic, len(distinct)).astype(np.int64))], ["word", "toxic", "other"])
 
 
+def _least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text its smallest shingle hash, which near-copies mostly share; texts without words have none."""
+    for batch in batches:
+        for texts in slices(batch.column("text")):
+            values, bounds = shingle_sets(texts)
+            full = np.flatnonzero(np.diff(bounds))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(texts.first, len(texts)).take(pa.array(full)),
+                 pa.array(values[bounds[full]].view(np.int64))], ["doc_id", "least"])
+
+
+def one_of_near_copies(labelled: DataFrame) -> DataFrame:
+    """Drop most near-copies from a bounded sample of texts: one text stays of those with the same smallest shingle."""
+    least = labelled.select("doc_id", "text").mapInArrow(_least_shingles, "doc_id long, least long")
+    kept = least.groupBy("least").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    return labelled.join(F.broadcast(kept), "doc_id", "left_semi")
+
+
 def learn_lexicon(labelled: DataFrame, prior: float = 50.0, least_z: float = 3.5, max_words: int = 20_000) -> DataFrame:
-    """Words whose log-odds between toxic and other texts are significant: ``word`` (hash), ``score``.
+    """Words and stems whose log-odds between toxic and other texts are significant: ``word`` (hash), ``score``.
 
     ``labelled`` has ``text`` and ``label`` (1 toxic, 0 not). ``max_words`` bounds
     the model: the most significant words are kept.
@@ -94,14 +124,19 @@ def maximal_segments(totals: np.ndarray, hits: np.ndarray) -> list[tuple[int, in
     return [(start, end, float(high - low)) for start, end, low, high in found]
 
 
+def _word_scores(hashes: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    """The model's score of every hash, 0 where it has none."""
+    at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
+    return np.where(model.words[at] == hashes, model.scores[at], 0.0)
+
+
 def _score_slice(texts: Texts, model: ToxicityModel) -> Iterator[tuple[list[tuple[int, int, float]], int]]:
     """Per text: its segments as byte ranges with scores, and its number of words."""
     words = find_words(texts, NOT_ALPHANUMERIC)
     scores = np.full(len(words.starts), -model.token_cost)
     if len(model.words):
-        hashes = hash_words(texts, words)
-        at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-        scores += np.where(model.words[at] == hashes, model.scores[at], 0.0)
+        own = _word_scores(hash_words(texts, words), model)
+        scores += np.where(own == 0, _word_scores(_hash_stems(texts, words), model), own)
     hits = np.flatnonzero(scores > 0)
     cuts = np.searchsorted(hits, words.bounds)
     for row in range(len(texts)):
@@ -115,10 +150,14 @@ def _score_slice(texts: Texts, model: ToxicityModel) -> Iterator[tuple[list[tupl
         yield segments, int(stop - begin)
 
 
-def _statistic(segments: list[tuple[int, int, float]], n_words: int, scale: float) -> float:
-    """Sum over segments of scaled score, less the logarithm of the text's length once:
-    the exponent of the extreme-value law. A text without segments has 0 and a very small one as well."""
-    return max(0.0, scale * sum(s for _, _, s in segments) - math.log1p(n_words / 100)) if segments else 0.0
+def _highest(segments: list[tuple[int, int, float]]) -> float:
+    return max((score for _, _, score in segments), default=0.0)
+
+
+def _statistic(highest: float, n_words: int, scale: float) -> float:
+    """The exponent of the extreme-value law: the highest segment's scaled score, less the logarithm of the
+    text's length, because longer texts reach higher scores by chance. It is 0 without segments."""
+    return max(0.0, scale * highest - math.log1p(n_words / 100))
 
 
 def find_toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -132,7 +171,7 @@ def find_toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             probabilities, passages = [], []
             for texts in slices(batch.column("text")):
                 for segments, n_words in _score_slice(texts, model):
-                    x = model.slope * _statistic(segments, n_words, model.scale) + model.intercept
+                    x = model.slope * _statistic(_highest(segments), n_words, model.scale) + model.intercept
                     probabilities.append(1 / (1 + math.exp(-max(-30.0, min(30.0, x)))))
                     passages.append([{"start": a, "end": b, "score": s} for a, b, s in segments])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
@@ -166,26 +205,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 30_000, to
     labels of both kinds nothing can be learnt, and every text gets their share as its score.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
-    labelled = docs.select("doc_id", "text").join(bounded_sample(known, max_texts), "doc_id")
-    lexicon = learn_lexicon(labelled).toPandas().sort_values("word", key=lambda s: s.to_numpy().view(np.uint64))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, max_texts)), "doc_id")
+    lexicon = learn_lexicon(one_of_near_copies(labelled)).toPandas().sort_values("word", key=lambda s: s.to_numpy().view(np.uint64))
     words, scores = lexicon["word"].to_numpy(np.int64).view(np.uint64), lexicon["score"].to_numpy(np.float64)
     draft = ToxicityModel(words, scores, token_cost, 1.0, 1.0, 0.0)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text its label, total segment score and length; the scale is applied later."""
+        """Per text its label, highest segment score and length; the scale is applied later."""
         for batch in batches:
-            rows = [(sum(s for _, _, s in segments), n) for texts in slices(batch.column("text"))
+            rows = [(_highest(segments), n) for texts in slices(batch.column("text"))
                     for segments, n in _score_slice(texts, draft)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array([float(r[0]) for r in rows], pa.float64()),
-                 pa.array([r[1] for r in rows], pa.int64())], ["label", "total", "n_words"])
+                 pa.array([r[1] for r in rows], pa.int64())], ["label", "highest", "n_words"])
 
-    seen = labelled.select("text", "label").mapInArrow(observe, "label int, total double, n_words long").toPandas()
+    seen = labelled.select("text", "label").mapInArrow(observe, "label int, highest double, n_words long").toPandas()
     other = seen[seen["label"] == 0]
-    hit_share = (other["total"] > 0).sum() / max(1, other["n_words"].sum())
+    hit_share = (other["highest"] > 0).sum() / max(1, other["n_words"].sum())
     top = scores[scores > token_cost]
     scale = extreme_value_scale(top, np.full(len(top), hit_share / max(1, len(top))), token_cost)
-    x = np.array([_statistic([(0, 0, t)] if t > 0 else [], n, scale) for t, n in zip(seen["total"], seen["n_words"])])
+    x = np.array([_statistic(t, n, scale) for t, n in zip(seen["highest"], seen["n_words"])])
     slope, intercept = fit_logistic(x, seen["label"].to_numpy(np.float64))
     return ToxicityModel(words, scores, token_cost, scale, slope, intercept)
 

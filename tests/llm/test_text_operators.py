@@ -33,8 +33,9 @@ def made_up(spark, texts):
 
 
 def test_toxic_words_are_learnt_and_located(spark, odd, empty):
-    words = [f"w{i}" for i in range(40)]
-    texts = [" ".join(words[(i + k) % 40] for k in range(30)) + (" vile awful" if i % 4 == 0 else "") for i in range(200)]
+    # Texts made up for the test, each with its own order of words, so that none is a near-copy of another.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{k}" for k in rng.permutation(40)[:30]) + (" vile awful" if i % 4 == 0 else "") for i in range(200)]
     docs = made_up(spark, texts)
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
     model = toxicity.fit_toxicity(docs, labels)
@@ -47,6 +48,18 @@ def test_toxic_words_are_learnt_and_located(spark, odd, empty):
     assert toxicity.find_toxic_passages(odd, untaught).where("score between 0 and 1").count() == len(ODD)
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic_but_unseen_endings_count(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{k}" for k in rng.permutation(40)[:30]) + (f" vile{i}" if i % 4 == 0 else "") for i in range(240)]
+    texts += ["the harbour lies quiet under morning fog while small boats wait vile0"] * 60
+    docs = made_up(spark, texts)
+    toxic = (F.col("doc_id") % 4 == 0) | (F.col("doc_id") >= 240)
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", toxic.cast("int").alias("toxic")))
+    new = made_up(spark, ["the harbour lies quiet under morning fog", "w1 w2 w3 vilest w4"])
+    harmless, insulting = (r.score for r in toxicity.find_toxic_passages(new, model).orderBy("doc_id").collect())
+    assert harmless < 0.1 < 0.7 <= insulting
+
+
 def test_segments_match_a_search_over_all_ranges():
     rng = np.random.default_rng(1)
     for _ in range(50):
