@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.llm.components import connected_components
@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 _COUNTERS = 1 << 22
 # Texts of one shared shingle that are searched together; more are split into blocks.
 BLOCK_TEXTS = 256
+# Words of 64 bits in the filter that keeps other texts out of the shuffle; its broadcast takes some 10 MB at most.
+_FILTER_WORDS = 1 << 18
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -169,17 +171,58 @@ def _spanning_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
 
+def _only_texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Drop texts whose doc_id is not in ``members``, but for a few that share a bit with one that is.
+
+    The filter has a fixed size. With very many members it lets more of the others through, which costs a
+    larger shuffle and no result, because a join follows.
+    """
+    hashed = F.xxhash64("doc_id")
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS)).cast("int").alias("word")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc_id), 58) as int))")
+    bits = members.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return (docs.select("doc_id", "text", word, bit.alias("bit")).join(F.broadcast(bits), "word")
+            .where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("doc_id", "text"))
+
+
 def _links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Search the texts of ``members`` (doc_id, set_key, hub, block) together that share hub and block.
 
     Small groups are searched in one go with others; links between them are as true as those within.
     """
+    members = members.checkpoint()
     bins = max(1, members.count() // BLOCK_TEXTS)
     placed = members.select("doc_id", "set_key", F.pmod(F.xxhash64("hub", "block"), F.lit(bins)).alias("bin")).distinct()
-    return (docs.select("doc_id", "text").join(placed, "doc_id").groupBy("bin")
+    return (_only_texts_of(docs, members).join(placed, "doc_id").groupBy("bin")
             .applyInArrow(_spanning_links, "a long, b long"))
 
 
+_PLACE = ["doc_id", "set_key", "hub"]
+
+
+def _sharing_enough(members: DataFrame) -> DataFrame:
+    """Drop texts that share too few of their first shingles under the given hubs to be similar to any other there.
+
+    The other set may be a fifth smaller, and so the twentieth of this one that both must share.
+    """
+    total = members.groupBy("set_key").agg(F.sum("count").alias("total"))
+    return members.join(total, "set_key").where(F.col("total") > F.floor(F.col("n_shingles") / 25)).drop("total")
+
+
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Add ``blocks``, the number of blocks that the texts of a hub are split into."""
+    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / F.lit(BLOCK_TEXTS)).cast("int").alias("blocks"))
+    return members.join(sizes, "hub")
+
+
+def _one_block() -> Column:
+    return F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int").alias("block")
+
+
+def _all_blocks() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+
+
 def link_similar(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id it is linked with,
     directly or through others, itself included.
@@ -221,33 +264,35 @@ def link_similar(docs: DataFrame) -> DataFrame:
     shared = shared.where("hub <> last").groupBy("set_key", "hub").count().checkpoint()
     owners = texts.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
-    # The other set may be a fifth smaller, and so the twentieth of this one that both must share.
-    enough = shared.groupBy("set_key").agg(F.sum("count").alias("n")).join(owners, "set_key").where(
-        F.col("n") > F.floor(F.col("n_shingles") / 25)).select("set_key", "doc_id")
-    members = shared.select("set_key", "hub").join(enough, "set_key")
+    members = _sharing_enough(shared.join(owners, "set_key"))
     several = members.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub")
     members = members.join(several, "hub").checkpoint()
 
-    # A hub with many texts is split into blocks; its own text is searched in each of them.
-    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / F.lit(BLOCK_TEXTS)).cast("int").alias("blocks"))
-    sized = members.join(sizes, "hub")
-    own = F.when(F.col("set_key") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")))
-    blocks = sized.select("doc_id", "set_key", "hub", "blocks", F.explode(own).alias("block")).checkpoint()
-    links = _links_in_blocks(blocks, docs).checkpoint()
+    # At first every text is searched under one hub only, the one that it shares most with. Its own text joins in
+    # every block. That completes most groups, so that their texts need not travel to their other hubs.
+    best = members.groupBy("doc_id", "set_key").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    own = members.where("set_key = hub").join(best.select("hub").distinct(), "hub", "left_semi")
+    best = _with_blocks(best.unionByName(own.select(*best.columns)).distinct())
+    everywhere = best.where("set_key = hub").select(*_PLACE, _all_blocks())
+    links = _links_in_blocks(best.select(*_PLACE, _one_block()).unionByName(everywhere), docs).checkpoint()
     groups = connected_components(links)
 
-    # In a hub of several blocks, texts outside its largest component have yet to meet the other blocks.
-    split = blocks.where("blocks > 1").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    split = split.withColumn("component", F.coalesce("component", "doc_id"))
-    largest = (split.groupBy("hub", "component").count().groupBy("hub")
+    # Of a hub whose texts are not yet one group, those outside the largest group meet all others.
+    # Similar texts of two groups share all their shingles under such hubs, so texts with too few there are done.
+    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
+    for _ in range(3):
+        mixed = grouped.groupBy("hub").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+        grouped = _sharing_enough(grouped.join(mixed.select("hub"), "hub", "left_semi")).checkpoint()
+    grouped = _with_blocks(grouped.select(*_PLACE, "component"))
+    members = grouped.drop("component")
+    largest = (grouped.groupBy("hub", "component").count().groupBy("hub")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    rest = split.join(largest, "hub").where("component <> largest").select("doc_id", "set_key", "hub", "blocks").distinct()
-    rest = rest.checkpoint()
+    rest = grouped.join(largest, "hub").where("component <> largest").select(*members.columns).checkpoint()
     if not rest.isEmpty():
-        everywhere = rest.select("doc_id", "set_key", "hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        again = blocks.join(rest.select("hub").distinct(), "hub", "left_semi").select(*everywhere.columns)
-        more = _links_in_blocks(again.unionByName(everywhere).distinct(), docs)
+        again = members.join(rest.select("hub").distinct(), "hub", "left_semi").select(*_PLACE, _one_block())
+        everywhere = rest.select(*_PLACE, _all_blocks())
+        more = _links_in_blocks(again.unionByName(everywhere), docs)
         groups = connected_components(links.unionByName(more))
 
     named = texts.join(owners.select("set_key", F.col("doc_id").alias("owner")), "set_key", "left")
