@@ -5,9 +5,6 @@ shuffle by the first word brings the counts of a pair together, and one by the
 second word counts in how many different places a word occurs. The counts are
 stored as sorted hash arrays in the cluster's shared folder. To score texts,
 every worker maps these files into memory and looks pairs up by binary search.
-
-Pairs seen once are most of all pairs and say little. They are counted but not
-stored, and their share goes to the lower order, so probabilities still sum to one.
 """
 
 from __future__ import annotations
@@ -136,10 +133,9 @@ def train(docs: DataFrame, n_shards: int | None = None) -> NgramModel:
         begin = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
         seen = {f"seen_{i}": np.add.reduceat(counts == i if i < 3 else counts > 2, begin, dtype="<i8") for i in (1, 2, 3)}
         write_table(folder, "first", shard, first[begin], {"total": np.add.reduceat(counts, begin).astype("<i8"), **seen})
-        often = counts > 1
-        keys = pair_keys(first[often], second[often])
+        keys = pair_keys(first, second)
         order = np.argsort(keys)
-        write_table(folder, "pair", shard, keys[order], {"count": counts[often][order].astype("<i8")})
+        write_table(folder, "pair", shard, keys[order], {"count": counts[order].astype("<i8")})
         order = np.argsort(second)
         words = second[order]
         begin = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
@@ -206,8 +202,8 @@ class Scorer:
         contexts, context_at = np.unique(first, return_inverse=True)
         stats = self._first.lookup(contexts)
         total = np.maximum(stats["total"], 1)
-        # Pairs seen once are not stored, so their whole count backs off; so does everything after an unknown word.
-        mass = stats["seen_1"] + model.pair_discounts[1] * stats["seen_2"] + model.pair_discounts[2] * stats["seen_3"]
+        # What the discounts take from a context's pairs backs off; after an unknown word, everything does.
+        mass = sum(amount * stats[f"seen_{i}"] for i, amount in enumerate(model.pair_discounts, 1))
         backoff = np.where(stats["total"] > 0, mass / total, 1.0)
         keys, key_at = np.unique(pair_keys(first, second), return_inverse=True)
         count = self._pairs.lookup(keys)["count"]

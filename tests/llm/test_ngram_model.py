@@ -41,8 +41,7 @@ def expected(training, texts):
         if not total:
             return lower(w)
         n = after[v][w]
-        own = (n - dp[min(n, 3)]) / total if n > 1 else 0
-        return own + sum(1 if k == 1 else dp[min(k, 3)] for k in after[v].values()) / total * lower(w)
+        return (n - dp[min(n, 3)] + sum(dp[min(k, 3)] for k in after[v].values()) * lower(w)) / total
 
     total, vocabulary = sum(counts.values()), len(counts)
     rows = []
@@ -68,6 +67,17 @@ def test_scores_match_the_formulas(spark, shards):
         assert (row.base_score, row.score) == pytest.approx((base, score))
 
 
+def test_a_pair_seen_once_is_likelier_than_an_unseen_one(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "a d")], "doc_id long, text string")
+    model = ngram_model.train(docs.where("doc_id < 3"), n_shards=2)
+    scores = {r.doc_id: r.score for r in ngram_model.score_texts(docs, model).collect()}
+    # Under the plain discount of one half, "b" after "a" has 1/2 of its own and 1/2 of its lower-order probability,
+    # and "d" after "a" has only the latter. Both words are equally frequent and end a text equally often.
+    assert model.pair_discounts == (0.5, 0.5, 0.5)
+    lower = 0.5 / 6 + 0.5 * 5 / 6 / 6
+    assert scores[1] - scores[3] == pytest.approx(math.log10((0.5 + 0.5 * lower) / (0.5 * lower)))
+
+
 def test_empty_training_gives_every_token_the_same_probability(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     model = ngram_model.train(docs.limit(0), n_shards=2)
