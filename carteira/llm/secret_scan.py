@@ -32,7 +32,10 @@ _CONTEXT = 32
 NOT_CANDIDATE = np.array([not (b < 0x80 and (chr(b).isalnum() or chr(b) in "+/_-.~@")) for b in range(256)])
 # Words that name a credential, and words that name a harmless value of the same look.
 SECRET_NAMES = re.compile(r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)")
-HARMLESS_NAMES = re.compile(r"(?i)\b(sha-?\d*|md5|digest|checksum|commit|revision|uuid|hash|version|example|dummy|test)\b")
+HARMLESS_NAMES = re.compile(
+    r"(?i)(?<![a-z])(sha-?\d*|md5|digest|checksum|commit|revision|uuid|hash|version|example|dummy|test)(?![a-z])")
+# The word that names a value: the last one before it, or before its assignment.
+OWN_NAME = re.compile(r"([\w-]+)[\"'`\])]*\s*(?:[:=]+>?\s*)?[\"'`]?$")
 ASSIGNMENT = re.compile(r"[:=]\s*[\"'`]?$")
 FEATURES = ("length", "transitions", "dictionary", "path", "digits", "letters_to_digits", "distinct", "secret_name",
             "harmless_name", "assigned")
@@ -110,10 +113,11 @@ def describe(value: str, before: str, after: str, ordinary: OrdinaryText) -> tup
     """The features of one finding, in the order of :data:`FEATURES`."""
     letters = np.minimum(np.frombuffer(value.lower().encode("utf-8"), np.uint8), 127)
     digit = (letters >= 48) & (letters < 58)
+    name = OWN_NAME.search(before)
     return (float(len(value)), float(ordinary.transitions[letters[:-1], letters[1:]].mean()) if len(letters) > 1 else 0.0,
             covered_letters(value, ordinary.words), float(sum(value.count(c) for c in "/.@")), float(digit.mean()),
             float((digit[1:] != digit[:-1]).mean()) if len(digit) > 1 else 0.0, len(set(value)) / len(value),
-            float(bool(SECRET_NAMES.search(before))), float(bool(HARMLESS_NAMES.search(before + " " + after))),
+            float(bool(SECRET_NAMES.search(before))), float(bool(name and HARMLESS_NAMES.search(name[1]))),
             float(bool(ASSIGNMENT.search(before))))
 
 
@@ -130,13 +134,13 @@ def with_features(findings: DataFrame, ordinary: OrdinaryText) -> DataFrame:
 
 
 def clear_cases(findings: DataFrame) -> DataFrame:
-    """Label the findings that are clear: 1 where a value of many different characters is assigned to the name of a
-    credential; 0 for addresses, paths, plain numbers, values of few different characters and those with a harmless
-    name. The rest get no label and are left to the forest."""
+    """Label the findings that are clear: 1 where a value is assigned to the name of a credential; 0 for addresses,
+    paths, plain numbers, values of few different characters and those with a harmless name. Findings of which both
+    or neither is true get no label and are left to the forest."""
     harmless = (F.col("value").rlike(r"@|^[0-9.+/_-]+$|/.*/|\.[a-z]{2,4}$") | (F.col("distinct") < 0.15)
                 | (F.col("harmless_name") == 1))
     secret = (F.col("secret_name") == 1) & (F.col("assigned") == 1)
-    return findings.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0))
+    return findings.withColumn("label", F.when(harmless & ~secret, 0.0).when(secret & ~harmless, 1.0))
 
 
 def judge(findings: DataFrame, labelled: DataFrame, trees: int = 30, max_labelled: int = 50_000) -> DataFrame:

@@ -133,6 +133,16 @@ def test_secrets_are_found_and_hidden(spark, odd, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_only_a_values_own_name_makes_it_harmless(spark):
+    # Invented credentials and digests.
+    value = hashlib.sha1(b"made up").hexdigest()
+    befores = ['ann@mail6.example.com token = "', 'commit_hash = "', 'test_token = "', "at commit "]
+    findings = spark.createDataFrame([(i, 0, value, b, '" for example') for i, b in enumerate(befores)], secret_scan.FINDING)
+    ordinary = secret_scan.OrdinaryText(np.zeros((128, 128)), frozenset())
+    cases = secret_scan.clear_cases(secret_scan.with_features(findings, ordinary)).orderBy("doc_id").collect()
+    assert [(r.harmless_name, r.label) for r in cases] == [(0, 1), (1, 0), (1, None), (1, 0)]
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
 def test_ids_equal_the_libraries_ids(spark, odd, empty):
     import sentencepiece
