@@ -133,6 +133,26 @@ def test_secrets_are_found_and_hidden(spark, odd, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_short_and_odd_credentials_are_found_and_hidden(spark):
+    # Invented passwords: short, of letters only, and with characters that end other candidates.
+    values = ["hunT3r", "QwzXvbKpLmRtYs", "a!b$c%d&e#f", "pass phrase ü 7"]
+    texts = [f'the cat said xq{i} password = "{values[i % 4]}" and hunT3rs ran' if i % 2 else
+             f"the cat said xq{i} secret: nobody knew, pwd={values[i % 4]}, and hunT3rs ran" for i in range(40)]
+    docs = made_up(spark, texts)
+    found = secret_scan.find_secrets(docs).where("score >= 0.5")
+    assert {(r.doc_id, r.value) for r in found.collect()} == {(i, values[i % 4]) for i in range(40)}
+    for row in secret_scan.redact(docs, found).collect():
+        before, after = texts[row.doc_id].rsplit(values[row.doc_id % 4], 1) if row.doc_id % 4 else texts[row.doc_id].split(values[0], 1)
+        assert row.text == f"{before}<SECRET>{after}"
+
+
+def test_assigned_values_end_before_the_next_assignment():
+    # Invented credentials.
+    text = b'{password:hunter2,api_token:abc} authorization: bearer x.y auth="see token=z1 now" author: ann'
+    found = secret_scan.assigned_values(text, 0, len(text))
+    assert [text[a:b] for a, b in found] == [b"hunter2", b"abc", b"x.y", b"see", b"z1"]
+
+
 def test_only_a_values_own_name_makes_it_harmless(spark):
     # Invented credentials and digests.
     value = hashlib.sha1(b"made up").hexdigest()
