@@ -44,6 +44,10 @@ _ASSIGNED = re.compile(
     rb"(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|[\"'`]*(?=[^\s\"'`])())")
 _SPACE = re.compile(rb"\s")
 _NAME_BYTES = b"abcdefghijklmnopqrstuvwxyz0123456789_-"
+# Lower-case letters and digits; all other bytes become spaces.
+_WORD_BYTES = np.where(NOT_ALPHANUMERIC, 32, LOWER).astype(np.uint8)
+# Distinct words that a task gathers before it passes their counts on.
+_FLUSH_WORDS = 200_000
 FEATURES = ("length", "transitions", "dictionary", "path", "digits", "letters_to_digits", "distinct", "secret_name",
             "harmless_name", "assigned", "quoted", "word")
 FINDING = "doc_id long, start long, value string, before string, after string"
@@ -126,20 +130,27 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scan, FINDING)
 
 
-def learn_ordinary_text(docs: DataFrame, max_texts: int = 2_000, max_words: int = 20_000) -> OrdinaryText:
-    """Character transitions and the ``max_words`` most frequent words of about ``max_texts`` texts."""
+def learn_ordinary_text(docs: DataFrame, max_words: int = 20_000) -> OrdinaryText:
+    """Character transitions and the ``max_words`` most frequent words of all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter[str] = Counter()
+        words: Counter[bytes] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            found = [(w.decode("utf-8", "ignore").lower(), n) for w, n in words.items()]
+            words.clear()
+            return pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()),
+                                               pa.array([n for _, n in found], pa.int64())], ["word", "n"])
+
         for batch in batches:
             for texts in slices(batch.column("text")):
-                found = find_words(texts, NOT_ALPHANUMERIC)
-                words.update(texts.data[a:b].tobytes().decode("utf-8", "ignore").lower()
-                             for a, b in zip(found.starts, found.ends))
-        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())],
-                                         ["word", "n"])
-
-    sample = bounded_sample(docs.select("doc_id", "text"), max_texts).select("text")
-    counts = sample.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                letters = _WORD_BYTES[texts.data].tobytes()
+                for first, last in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()):
+                    words.update(letters[first:last].split())
+                if len(words) > _FLUSH_WORDS:
+                    yield counted()
+        yield counted()
+
+    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     rows = counts.where(~F.col("word").rlike("[0-9]")).orderBy(F.desc("n"), "word").limit(max_words).collect()
     pairs = np.ones((128, 128))
     for row in rows:

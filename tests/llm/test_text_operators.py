@@ -146,6 +146,11 @@ def test_short_and_odd_credentials_are_found_and_hidden(spark):
         assert row.text == f"{before}<SECRET>{after}"
 
 
+def test_ordinary_words_come_from_all_texts(spark):
+    docs = made_up(spark, ["Plain words"] * 2_500).union(spark.createDataFrame([(i, f"rare{chr(97 + i)} ÉTÉ") for i in range(20)], "doc_id long, text string"))
+    assert secret_scan.learn_ordinary_text(docs).words == {"plain", "words", "été", *(f"rare{chr(97 + i)}" for i in range(20))}
+
+
 def test_assigned_values_end_before_the_next_assignment():
     # Invented credentials.
     text = b'{password:hunter2,api_token:abc} authorization: bearer x.y auth="see token=z1 now" author: ann'
