@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carteira.operators import aggregates, analytics, cleaning, quality, snapshots
+from carteira.operators import aggregates, analytics, cleaning, identity, periods, quality, snapshots
 from carteira.sources.tables import read_history, table_path
 
 # Cut-off of the past refine run reproduced by :func:`snapshot_delta_as_of`.
@@ -193,3 +193,23 @@ def sector_accumulated_weight_check(spark: SparkSession, tables: str) -> DataFra
 def quality_rule_check(spark: SparkSession, tables: str) -> DataFrame:
     """The refine output's ruleset evaluated on the newest-snapshot refine."""
     return quality.evaluate_rules(snapshots.snapshot_delta(history(spark, tables)))
+
+
+def company_identity(spark: SparkSession, tables: str) -> DataFrame:
+    return identity.company_identity(history(spark, tables))
+
+
+def holding_periods(spark: SparkSession, tables: str) -> DataFrame:
+    return periods.holding_periods(history(spark, tables))
+
+
+def weight_change_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    return periods.weight_change_attribution(history(spark, tables))
+
+
+def security_master(spark: SparkSession, tables: str) -> DataFrame:
+    return periods.security_master(history(spark, tables))
+
+
+def sector_hierarchy_totals(spark: SparkSession, tables: str) -> DataFrame:
+    return periods.sector_hierarchy_totals(history(spark, tables))

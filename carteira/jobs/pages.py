@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carteira.operators import html_tables
+from carteira.operators import captures, html_tables
 from carteira.plans import ingest
-from carteira.sources.tables import read_index_pages, table_path
+from carteira.sources.tables import read_history, read_index_pages, table_path
 
 
 def pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,3 +78,11 @@ def holdings_by_sector(spark: SparkSession, tables: str) -> DataFrame:
 def daily_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Stored snapshot rows built from the captures, stamped with the run time."""
     return ingest.daily_snapshot(pages(spark, tables))
+
+
+def snapshot_from_either_view(spark: SparkSession, tables: str) -> DataFrame:
+    return captures.snapshot_from_either_view(pages(spark, tables))
+
+
+def capture_vs_history(spark: SparkSession, tables: str) -> DataFrame:
+    return captures.capture_vs_history(pages(spark, tables), read_history(spark, table_path(tables, "holding_snapshots")))

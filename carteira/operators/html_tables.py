@@ -64,8 +64,9 @@ def with_table(pages: DataFrame, footer_rows: int = FOOTER_ROWS, cells: bool = T
 
     ``has_table``; ``rows_below_header``, the body and footer rows, and
     ``data_rows``, the body minus the last ``footer_rows`` rows (both null
-    without a table). With ``cells``, also ``header``, the column names, and
-    ``data_cells``, the cleaned cell texts of each data row.
+    without a table). With ``cells``, also ``header``, the column names,
+    ``data_cells``, the cleaned cell texts of each data row, and
+    ``footer_cells``, those of the footer rows as written, spans ignored.
 
     Row counts come from counting rows, not from parsing cells, so filters on
     them stay cheap wherever the optimizer places them. Each parsing stage is
@@ -95,6 +96,9 @@ def with_table(pages: DataFrame, footer_rows: int = FOOTER_ROWS, cells: bool = T
     return (parsed.withColumns({
         "header": F.when(F.col("_table").isNotNull(), header),
         "data_cells": F.when(F.col("_table").isNotNull(), F.transform(body, expand_colspans)),
+        "footer_cells": F.when(F.col("rows_below_header") >= footer_rows, F.transform(
+            F.slice("_cells", (F.col("_header_rows") + F.col("data_rows") + 1).cast("int"), F.lit(footer_rows)),
+            lambda row: row["texts"])),
     }).drop("_table", "_cells", "_header_rows", "_grid", "_lower", "_first"))
 
 
@@ -109,11 +113,13 @@ def page_data_rows(pages: DataFrame, footer_rows: int = FOOTER_ROWS) -> DataFram
 
     The outer explode keeps Spark from inferring a filter on the parsed cells,
     which it would push below the spreading exchange; the pages without data
-    rows are removed after the explode instead.
+    rows are removed after the explode instead. A header that is never null
+    does the same for filters on a named cell.
     """
     keep = [c for c in pages.columns if c != "html"]
     parsed = with_table(pages, footer_rows)
-    exploded = parsed.select(*keep, "header", F.posexplode_outer("data_cells").alias("_pos", "cells"))
+    header = F.coalesce("header", F.array().cast("array<string>")).alias("header")
+    exploded = parsed.select(*keep, header, F.posexplode_outer("data_cells").alias("_pos", "cells"))
     return exploded.where(F.col("_pos").isNotNull()).select(
         *keep, (F.col("_pos") + 1).alias("row_no"), "header", "cells")
 

@@ -17,3 +17,13 @@ QUALITY_RULE_CHECK = """
 SELECT 'refine_quality' AS context, 'ColumnCount > 0' AS rule, CAST(7 AS BIGINT) AS observed, true AS passed
 FROM (SELECT 1)
 """
+
+# Rows and nulls per index and column of the newest refine.
+REFINE_OBSERVATIONS = f"""
+WITH delta AS ({SNAPSHOT_DELTA}),
+cells AS (UNPIVOT (SELECT index_code AS i, index_code IS NULL AS index_code, empresa IS NULL AS empresa, Setor IS NULL AS Setor,
+                          Data IS NULL AS Data, quantidade_total IS NULL AS quantidade_total,
+                          quantidade_total_previous IS NULL AS quantidade_total_previous, diff_quantidade IS NULL AS diff_quantidade
+                   FROM delta) ON COLUMNS(* EXCLUDE i) INTO NAME name VALUE missing)
+SELECT i AS index_code, name AS column, count(*) AS rows, count(*) FILTER (missing) AS nulls FROM cells GROUP BY i, name
+"""

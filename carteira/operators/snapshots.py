@@ -224,6 +224,15 @@ def delta_all_dates(history: DataFrame) -> DataFrame:
                .where(F.col("role.at").isNotNull())
                .select("index_code", "empresa", "Setor", "quantidade",
                        F.col("role.at").alias("date"), F.col("role.rank").alias("rank")))
+    return compare_by_date(emitted)
+
+
+def compare_by_date(emitted: DataFrame) -> DataFrame:
+    """Totals per index, company, sector and ``date``, with the previous totals and the change.
+
+    Rows of ``rank`` 1 are those of the date, rows of rank 2 those that it is compared with. A null company or
+    sector never finds a previous total, and groups without rows of the date itself give nothing.
+    """
     split = F.when(_any_null(DEFAULT_KEYS), F.col("rank"))
     grouped = emitted.groupBy("index_code", "empresa", "Setor", "date", split.alias("_null_key_rank")).agg(
         F.max((F.col("rank") == 1).cast("int")).alias("_present"),
