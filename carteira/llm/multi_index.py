@@ -61,20 +61,23 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def visit_cells(first: np.ndarray, second: np.ndarray, weights: np.ndarray, enough: float) -> dict[int, int]:
+def visit_cells(first: np.ndarray, second: np.ndarray, weights: np.ndarray, enough: float, sizes: np.ndarray,
+                least: int) -> dict[int, int]:
     """The cells a query visits: per centroid of the first half, a bit for each one of the second.
 
     ``first`` and ``second`` are the query's distances to the centroids. Cells come in order of their sum; the
-    heap holds the next candidate of each started row. Stops once the visited ``weights`` reach ``enough``.
+    heap holds the next candidate of each started row. Stops once the visited ``weights`` reach ``enough`` and
+    the visited cells hold ``least`` vectors by their ``sizes``, or when no cell is left.
     """
     rows, columns = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
     a, b = first[rows].tolist(), second[columns].tolist()
-    heap, visited, seen = [(a[0] + b[0], 0, 0)], {}, 0.0
-    while heap and seen < enough:
+    heap, visited, seen, held = [(a[0] + b[0], 0, 0)], {}, 0.0, 0
+    while heap and (seen < enough or held < least):
         _, i, j = heapq.heappop(heap)
         row, column = int(rows[i]), int(columns[j])
         visited[row] = visited.get(row, 0) | 1 << column
         seen += weights[row, column]
+        held += sizes[row, column]
         if j + 1 < len(b):
             heapq.heappush(heap, (a[i] + b[j + 1], i, j + 1))
         if j == 0 and i + 1 < len(a):
@@ -88,7 +91,8 @@ def search_nearest(vectors: DataFrame, is_query: Column, neighbours: int = 10, v
 
     ``vectors`` has ``vec_id`` and ``embedding``; rows where ``is_query`` holds are the queries. ``score`` is the
     Euclidean distance of the original vectors; ties go to the smaller vec_id. Vectors that are null, all zero, of
-    another length than most, or with a null or non-finite component take no part. The centroids are fitted on at
+    another length than most, or with a null or non-finite component take no part; of rows that repeat a vec_id one
+    counts, the one with the smallest vector. A query with fewer others than ``neighbours`` gets all. The centroids are fitted on at
     most about ``max_sample`` vectors, and every vector is indexed. ``visit_share`` trades speed for recall: well
     clustered vectors need a few hundredths, vectors without structure over half.
     """
@@ -101,6 +105,8 @@ def search_nearest(vectors: DataFrame, is_query: Column, neighbours: int = 10, v
         return empty
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
                           F.coalesce(is_query, F.lit(False)).alias("is_query")).where(usable("embedding", common["size"]))
+    rows = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min(F.struct("embedding", "is_query")).alias("r")).select(
+        "vec_id", "r.*").checkpoint()
     sample = bounded_sample(rows, max_sample, "vec_id").select("embedding").toArrow().column(0).combine_chunks()
     if not len(sample):
         return empty
@@ -121,7 +127,7 @@ def search_nearest(vectors: DataFrame, is_query: Column, neighbours: int = 10, v
     sizes = sizes.toPandas()
     weights = np.zeros((len(books.first), len(books.second)))
     weights[sizes["first"], sizes["second"]] = sizes["n"]
-    per_row, n_queries = weights.sum(axis=1), int(sizes["q"].sum())
+    per_row, n_queries, held = weights.sum(axis=1), int(sizes["q"].sum()), weights
     # A crowded cell counts like a few ordinary ones, or copies of one vector would use up every search.
     weights = np.minimum(weights, 4 * weights[weights > 0].mean())
     enough = visit_share * weights.sum()
@@ -132,7 +138,7 @@ def search_nearest(vectors: DataFrame, is_query: Column, neighbours: int = 10, v
                 continue
             first, second = books.distances(_matrix(batch.column("embedding")))
             visits = [(i, row, bits) for i in range(batch.num_rows)
-                      for row, bits in visit_cells(first[i], second[i], weights, enough).items()]
+                      for row, bits in visit_cells(first[i], second[i], weights, enough, held, neighbours + 1).items()]
             at, row, bits = (np.array(c, t) for c, t in zip(zip(*visits), (np.int64, np.int32, np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id").take(at), batch.column("embedding").take(at), pa.array(row),

@@ -109,19 +109,21 @@ def maximal_segments(totals: np.ndarray, hits: np.ndarray) -> list[tuple[int, in
     ``totals[i]`` is the sum of the first i scores; ``hits`` are the positions
     with a positive score. Returns (first, last + 1, score), left to right.
     """
-    found: list[tuple[int, int, float, float]] = []
+    # Each segment knows the nearest earlier one that starts lower, so a search never looks at those between again.
+    found: list[tuple[int, int, float, float, int]] = []
     for at in hits:
         start, end, low, high = int(at), int(at) + 1, totals[at], totals[at + 1]
+        back = len(found) - 1
         while True:
-            back = len(found) - 1
             while back >= 0 and found[back][2] >= low:
-                back -= 1
+                back = found[back][4]
             if back < 0 or found[back][3] >= high:
-                found.append((start, end, low, high))
+                found.append((start, end, low, high, back))
                 break
-            start, low = found[back][0], found[back][2]
+            start, low, earlier = found[back][0], found[back][2], found[back][4]
             del found[back:]
-    return [(start, end, float(high - low)) for start, end, low, high in found]
+            back = earlier
+    return [(start, end, float(high - low)) for start, end, low, high, _ in found]
 
 
 def _word_scores(hashes: np.ndarray, model: ToxicityModel) -> np.ndarray:
