@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carteira.functions.dates import format_snapshot_date, parse_snapshot_date
 from carteira.functions.diffs import null_guarded_diff
 from carteira.operators.joins import join_small
-from carteira.operators.snapshots import index_dates, ranked_dates, rows_on_latest, tag_newest_two
+from carteira.operators.snapshots import index_dates, rows_on_latest, tag_newest_two
 
 
 def _parsed(per_text: DataFrame) -> DataFrame:
@@ -80,14 +80,6 @@ def sector_share_of_index(history: DataFrame) -> DataFrame:
     return sectors.select("index_code", "Setor", "sector_qty", share.alias("qty_share"), "weight_sum")
 
 
-def _pairs(holders: str):
-    arr = F.col(holders)
-    n = F.size(arr)
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), n - 1),
-        lambda i: F.transform(F.slice(arr, i + 1, n - i), lambda b: F.struct(F.get(arr, i - 1).alias("a"), b.alias("b")))))
-
-
 def index_overlap(history: DataFrame) -> DataFrame:
     """For each pair of indexes whose newest snapshots share a ticker: shared
     tickers, the size of the union and the Jaccard similarity.
@@ -99,9 +91,10 @@ def index_overlap(history: DataFrame) -> DataFrame:
     holder_sets = (members.groupBy("ticker").agg(F.array_sort(F.collect_set("index_code")).alias("holders"))
                    .where(F.size("holders") >= 2)
                    .groupBy("holders").agg(F.count(F.lit(1)).alias("tickers")))
-    shared = (holder_sets.select(F.explode(_pairs("holders")).alias("p"), "tickers")
-              .groupBy(F.col("p.a").alias("index_a"), F.col("p.b").alias("index_b"))
-              .agg(F.sum("tickers").alias("shared")))
+    # Each holder in turn meets those after it, so no row ever holds all pairs.
+    firsts = holder_sets.select("holders", "tickers", F.posexplode("holders").alias("at", "index_a"))
+    shared = (firsts.select("index_a", "tickers", F.explode(F.slice("holders", F.col("at") + 2, F.size("holders"))).alias("index_b"))
+              .groupBy("index_a", "index_b").agg(F.sum("tickers").alias("shared")))
     sizes = members.groupBy("index_code").agg(F.count(F.lit(1)).alias("size"))
     out = (shared.join(sizes.withColumnsRenamed({"index_code": "index_a", "size": "size_a"}), "index_a")
            .join(sizes.withColumnsRenamed({"index_code": "index_b", "size": "size_b"}), "index_b"))
@@ -161,17 +154,15 @@ def constituent_changes(history: DataFrame) -> DataFrame:
     """Tickers that entered, left or stayed in each index between its previous
     and newest dates, with their quantities on each. Indexes with a single
     date give nothing."""
-    tagged = tag_newest_two(history)
-    per_ticker = tagged.where(F.col("ticker").isNotNull()).groupBy("index_code", "ticker").agg(
+    compared = tag_newest_two(history).where((F.col("rank") == 2) | F.col("previous_date").isNotNull())
+    per_ticker = compared.where(F.col("ticker").isNotNull()).groupBy("index_code", "ticker").agg(
         F.max((F.col("rank") == 1).cast("int")).alias("_latest"),
         F.max((F.col("rank") == 2).cast("int")).alias("_previous"),
         F.sum(F.when(F.col("rank") == 1, F.col("theoretical_qty"))).alias("qty_latest"),
         F.sum(F.when(F.col("rank") == 2, F.col("theoretical_qty"))).alias("qty_previous"))
-    with_previous = ranked_dates(history, newest=2).where(F.col("rank") == 2).select("index_code")
     status = (F.when((F.col("_latest") == 1) & (F.col("_previous") == 1), "stayed")
               .when(F.col("_latest") == 1, "entered").otherwise("left"))
-    return (join_small(per_ticker, with_previous, "index_code", "left_semi")
-            .select("index_code", "ticker", status.alias("status"), "qty_latest", "qty_previous"))
+    return per_ticker.select("index_code", "ticker", status.alias("status"), "qty_latest", "qty_previous")
 
 
 def constituent_turnover(history: DataFrame) -> DataFrame:
@@ -268,19 +259,18 @@ def sector_concentration(history: DataFrame) -> DataFrame:
     Aggregations run over sector totals, never over rows.
     """
     tagged = tag_newest_two(history).where(F.col("weight_pct").isNotNull())
-    sectors = tagged.groupBy("index_code", "rank", "Setor").agg(F.sum("weight_pct").alias("w"))
+    sectors = tagged.groupBy("index_code", "rank", "date", "Setor").agg(F.sum("weight_pct").alias("w"))
     total = F.sum("w").over(Window.partitionBy("index_code", "rank"))
     shares = sectors.withColumn("share", F.when(total != 0, F.col("w") / total))
-    per_date = shares.groupBy("index_code", "rank").agg(
+    per_date = shares.groupBy("index_code", "rank", "date").agg(
         F.count(F.lit(1)).alias("sectors"), F.sum(F.col("share") * F.col("share")).alias("hhi"))
     latest = F.col("rank") == 1
     per_index = per_date.groupBy("index_code").agg(
         F.max(F.when(latest, F.col("sectors"))).alias("sectors"),
         F.max(F.when(latest, F.col("hhi"))).alias("hhi"),
         F.max(F.when(F.col("rank") == 2, F.col("hhi"))).alias("hhi_previous"),
-        F.max(latest.cast("int")).alias("_latest"))
-    dates = ranked_dates(history, newest=1).select("index_code", "Data")
+        F.max(F.when(latest, F.col("date"))).alias("_latest"))
     change = F.when(F.col("hhi_previous").isNull(), F.lit(0.0)).otherwise(F.col("hhi") - F.col("hhi_previous"))
-    return (per_index.where(F.col("_latest") == 1).join(dates, "index_code")
-            .select("index_code", "Data", "sectors", F.round("hhi", 6).alias("hhi"),
+    return (per_index.where(F.col("_latest").isNotNull())
+            .select("index_code", format_snapshot_date("_latest").alias("Data"), "sectors", F.round("hhi", 6).alias("hhi"),
                     F.round("hhi_previous", 6).alias("hhi_previous"), F.round(change, 6).alias("change")))

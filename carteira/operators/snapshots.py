@@ -86,11 +86,11 @@ def previous_snapshot_date(history: DataFrame, as_of: dt.date | str | None = Non
 
 def tag_newest_two(history: DataFrame, as_of: dt.date | str | None = None,
                    ranks: Sequence[int] = (1, 2)) -> DataFrame:
-    """Valid rows of each index's two newest dates, with ``date`` and ``rank`` 1 (latest) or 2.
+    """Valid rows of each index's two newest dates, with ``date``, ``rank`` 1 (latest) or 2, and ``previous_date``.
 
     With only one of the ``ranks``, only that date's rows are read."""
     newest = ranked_dates(history, newest=2, as_of=as_of).where(F.col("rank").isin(*ranks)).select(
-        "index_code", "Data", "date", "rank")
+        "index_code", "Data", "date", "rank", "previous_date")
     return join_small(history, newest, ["index_code", "Data"], prune="Data")
 
 
