@@ -143,7 +143,7 @@ def search_similar(values: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int
 
 
 def _spanning_links(table: pa.Table) -> pa.Table:
-    """Links between the texts of a bin, only as many as connect what is similar."""
+    """Links between the texts of a bin: each text with the first of those it is connected with."""
     column = table.column("text").combine_chunks()
     column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
     parts = [shingle_sets(texts) for texts in slices(column)]
@@ -160,15 +160,14 @@ def _spanning_links(table: pa.Table) -> pa.Table:
             i = root[i]
         return i
 
-    links = []
     for i, similar in search_similar(values, bounds):
         if right[i]:
             for j in similar[right[similar]]:
                 a, b = find(i), find(int(j))
-                if a != b:
-                    root[max(a, b)] = min(a, b)
-                    links.append((ids[i], ids[j]))
-    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+                root[max(a, b)] = min(a, b)
+    roots = np.array([find(i) for i in range(len(ids))])
+    linked = roots != np.arange(len(ids))
+    return pa.table({"a": pa.array(ids[linked]), "b": pa.array(ids[roots[linked]])})
 
 
 def _only_texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -188,9 +187,9 @@ def _only_texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
 def _links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Search the texts of ``members`` (doc_id, set_key, hub, block) together that share hub and block.
 
-    Small groups are searched in one go with others; links between them are as true as those within.
+    Small groups are searched in one go with others; links between them are as true as those within. The rows of
+    ``members`` are read twice, so they should be stored.
     """
-    members = members.checkpoint()
     bins = max(1, members.count() // BLOCK_TEXTS)
     placed = members.select("doc_id", "set_key", F.pmod(F.xxhash64("hub", "block"), F.lit(bins)).alias("bin")).distinct()
     return (_only_texts_of(docs, members).join(placed, "doc_id").groupBy("bin")
@@ -209,6 +208,20 @@ def _sharing_enough(members: DataFrame) -> DataFrame:
     return members.join(total, "set_key").where(F.col("total") > F.floor(F.col("n_shingles") / 25)).drop("total")
 
 
+def _meeting_others(members: DataFrame, group: str) -> DataFrame:
+    """Drop texts that meet no text of another ``group`` and of a similar size under a hub.
+
+    Of two similar sets, the larger has at most 1.25 times the size of the smaller, so their bands are the same or
+    next to each other.
+    """
+    members = members.withColumn("band", F.floor(F.log(1.26, F.col("n_shingles"))))
+    bands = members.groupBy("hub", "band").agg(F.min(group).alias("least"), F.max(group).alias("most"))
+    near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
+    mixed = (bands.select("hub", near, "least", "most").groupBy("hub", "band")
+             .agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least <> most"))
+    return members.join(mixed.select("hub", "band"), ["hub", "band"], "left_semi").drop("band")
+
+
 def _with_blocks(members: DataFrame) -> DataFrame:
     """Add ``blocks``, the number of blocks that the texts of a hub are split into."""
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / F.lit(BLOCK_TEXTS)).cast("int").alias("blocks"))
@@ -223,6 +236,61 @@ def _all_blocks() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
 
 
+def _may_be_similar(table: pa.Table) -> pa.Table:
+    """Of the texts that meet in the groups of a bin, those that can be similar to one of another component.
+
+    Two similar texts have enough of their first shingles under the hubs that both have. A pair that has several hubs
+    in common counts only under the smallest, so its texts are compared in one place.
+    """
+    table = table.combine_chunks()
+    hub, block, size, component = (table.column(c).to_numpy() for c in ("hub", "block", "n_shingles", "component"))
+    lists = table.column("hubs").chunk(0)
+    bounds = lists.offsets.to_numpy()
+    hubs, counts = (lists.values.field(k).to_numpy() for k in range(2))
+    order = np.lexsort((block, hub))
+    new = (np.diff(hub[order]) != 0) | (np.diff(block[order]) != 0)
+    kept = []
+    for rows in np.split(order, np.flatnonzero(new) + 1):
+        lengths = bounds[rows + 1] - bounds[rows]
+        ends = np.cumsum(lengths)
+        place = np.repeat(bounds[rows] - ends + lengths, lengths) + np.arange(ends[-1])
+        known, column = np.unique(hubs[place], return_inverse=True)
+        weights = np.zeros((len(rows), len(known)), np.float32)
+        weights[np.repeat(np.arange(len(rows)), lengths), column] = counts[place]
+        present = (weights > 0).astype(np.float32)
+        enough = weights @ present.T > (size[rows] // 25)[:, None]
+        earlier = present[:, known < hub[rows[0]]]
+        smaller, larger = np.minimum.outer(size[rows], size[rows]), np.maximum.outer(size[rows], size[rows])
+        pairs = (enough & enough.T & (earlier @ earlier.T == 0) & (5 * smaller >= 4 * larger)
+                 & (component[rows][:, None] != component[rows]))
+        kept.append(rows[pairs.any(axis=1)])
+    return table.select([*_PLACE, "block"]).take(pa.array(np.concatenate(kept)))
+
+
+def _meetings(grouped: DataFrame) -> DataFrame:
+    """Where texts of different components still have to be compared: ``doc_id``, ``set_key``, ``hub`` and ``block``.
+
+    Under each hub, the texts outside its largest component meet all others. Both sides are split into blocks and every
+    two blocks meet, so that no task holds a whole hub. Only numbers travel here, no texts.
+    """
+    sizes = grouped.groupBy("hub", "component").agg(F.count("*").alias("n")).groupBy("hub").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.ceil(F.sum("n") / BLOCK_TEXTS).alias("blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK_TEXTS).alias("rest_blocks")).where("rest_blocks > 0")
+    hubs = grouped.groupBy("set_key").agg(F.collect_list(F.struct("hub", "count")).alias("hubs"))
+    placed = grouped.drop("count").join(sizes, "hub").join(hubs, "set_key")
+    own = F.xxhash64("set_key")
+    every_rest = F.sequence(F.lit(0).cast("long"), F.col("rest_blocks") - 1)
+    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    as_other = F.transform(every_rest, lambda i: i * F.col("blocks") + F.pmod(own, "blocks"))
+    as_rest = F.transform(every_block, lambda j: F.pmod(own, "rest_blocks") * F.col("blocks") + j)
+    blocks = F.when(F.col("component") == F.col("largest"), as_other).otherwise(F.array_union(as_other, as_rest))
+    bins = (placed.agg(F.sum(F.size(blocks))).first()[0] or 0) // BLOCK_TEXTS + 1
+    placed = placed.select(*_PLACE, "n_shingles", "component", "hubs", F.explode(blocks).alias("block"))
+    return placed.groupBy(F.pmod(F.xxhash64("hub", "block"), F.lit(bins)).alias("bin")).applyInArrow(
+        _may_be_similar, "doc_id long, set_key long, hub long, block long")
+
+
 def link_similar(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id it is linked with,
     directly or through others, itself included.
@@ -264,9 +332,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     shared = shared.where("hub <> last").groupBy("set_key", "hub").count().checkpoint()
     owners = texts.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
-    members = _sharing_enough(shared.join(owners, "set_key"))
-    several = members.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub")
-    members = members.join(several, "hub").checkpoint()
+    members = _sharing_enough(_meeting_others(shared.join(owners, "set_key"), "set_key")).checkpoint()
 
     # At first every text is searched under one hub only, the one that it shares most with. Its own text joins in
     # every block. That completes most groups, so that their texts need not travel to their other hubs.
@@ -274,26 +340,19 @@ def link_similar(docs: DataFrame) -> DataFrame:
     own = members.where("set_key = hub").join(best.select("hub").distinct(), "hub", "left_semi")
     best = _with_blocks(best.unionByName(own.select(*best.columns)).distinct())
     everywhere = best.where("set_key = hub").select(*_PLACE, _all_blocks())
-    links = _links_in_blocks(best.select(*_PLACE, _one_block()).unionByName(everywhere), docs).checkpoint()
-    groups = connected_components(links)
+    placed = best.select(*_PLACE, _one_block()).unionByName(everywhere).checkpoint()
+    groups = connected_components(_links_in_blocks(placed, docs))
 
-    # Of a hub whose texts are not yet one group, those outside the largest group meet all others.
-    # Similar texts of two groups share all their shingles under such hubs, so texts with too few there are done.
+    # Similar texts of two groups share enough under the hubs that still hold several groups.
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
-    for _ in range(3):
-        mixed = grouped.groupBy("hub").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-        grouped = _sharing_enough(grouped.join(mixed.select("hub"), "hub", "left_semi")).checkpoint()
-    grouped = _with_blocks(grouped.select(*_PLACE, "component"))
-    members = grouped.drop("component")
-    largest = (grouped.groupBy("hub", "component").count().groupBy("hub")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    rest = grouped.join(largest, "hub").where("component <> largest").select(*members.columns).checkpoint()
-    if not rest.isEmpty():
-        again = members.join(rest.select("hub").distinct(), "hub", "left_semi").select(*_PLACE, _one_block())
-        everywhere = rest.select(*_PLACE, _all_blocks())
-        more = _links_in_blocks(again.unionByName(everywhere), docs)
-        groups = connected_components(links.unionByName(more))
+    for _ in range(2):
+        grouped = _sharing_enough(_meeting_others(grouped, "component")).checkpoint()
+    meetings = _meetings(grouped).checkpoint()
+    if not meetings.isEmpty():
+        # The groups found so far stand for their links: each text with its group's smallest one.
+        found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(found.unionByName(_links_in_blocks(meetings, docs)))
 
     named = texts.join(owners.select("set_key", F.col("doc_id").alias("owner")), "set_key", "left")
     named = named.join(groups.withColumnRenamed("node", "owner"), "owner", "left")
