@@ -33,6 +33,9 @@ SHINGLE_WORDS = 5
 _COUNTERS = 1 << 22
 # Texts of one shared shingle that are searched together; more are split into blocks.
 BLOCK_TEXTS = 256
+# Up to so many places of texts, of three numbers each, are sent to every task, so that texts are shuffled once; with
+# more, texts are first shuffled to meet their places.
+BROADCAST_ROWS = 500_000
 # Words of 64 bits in the filter that keeps other texts out of the shuffle; its broadcast takes some 10 MB at most.
 _FILTER_WORDS = 1 << 18
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
@@ -190,10 +193,14 @@ def _links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     Small groups are searched in one go with others; links between them are as true as those within. The rows of
     ``members`` are read twice, so they should be stored.
     """
-    bins = max(1, members.count() // BLOCK_TEXTS)
+    rows = members.count()
+    bins = max(1, rows // BLOCK_TEXTS)
     placed = members.select("doc_id", "set_key", F.pmod(F.xxhash64("hub", "block"), F.lit(bins)).alias("bin")).distinct()
-    return (_only_texts_of(docs, members).join(placed, "doc_id").groupBy("bin")
-            .applyInArrow(_spanning_links, "a long, b long"))
+    if rows <= BROADCAST_ROWS:
+        found = docs.select("doc_id", "text").join(F.broadcast(placed), "doc_id")
+    else:
+        found = _only_texts_of(docs, members).join(placed, "doc_id")
+    return found.groupBy("bin").applyInArrow(_spanning_links, "a long, b long")
 
 
 _PLACE = ["doc_id", "set_key", "hub"]
@@ -246,7 +253,7 @@ def _may_be_similar(table: pa.Table) -> pa.Table:
     hub, block, size, component = (table.column(c).to_numpy() for c in ("hub", "block", "n_shingles", "component"))
     lists = table.column("hubs").chunk(0)
     bounds = lists.offsets.to_numpy()
-    hubs, counts = (lists.values.field(k).to_numpy() for k in range(2))
+    hubs, counts = (lists.values.field(c).to_numpy() for c in ("hub", "count"))
     order = np.lexsort((block, hub))
     new = (np.diff(hub[order]) != 0) | (np.diff(block[order]) != 0)
     kept = []

@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,8 +86,10 @@ def similar_by_brute_force(texts):
     return [(len(s), r) for s, r in zip(sets, root)]
 
 
-def test_near_duplicates_match_brute_force_across_blocks(spark, empty, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [0, 500_000])
+def test_near_duplicates_match_brute_force_across_blocks(spark, empty, monkeypatch, broadcast_rows):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(jaccard_join, "BROADCAST_ROWS", broadcast_rows)
     rng = np.random.default_rng(2)
     base = [f"w{i}" for i in range(60)]
     texts = list(ODD)
@@ -100,6 +103,16 @@ def test_near_duplicates_match_brute_force_across_blocks(spark, empty, monkeypat
     assert jaccard_join.link_similar(empty).count() == 0
 
 
+def test_texts_meet_only_where_they_can_be_similar():
+    """Texts 1 and 2 share enough under hubs 7 and 9 and meet under 7 alone; 3 shares too little, 4 is too long."""
+    hubs = {1: {7: 3, 9: 3}, 2: {7: 3, 9: 3}, 3: {9: 1}, 4: {7: 20, 9: 20}}
+    sizes = {1: 100, 2: 110, 3: 100, 4: 400}
+    rows = [{"doc_id": t, "set_key": t, "hub": hub, "n_shingles": sizes[t], "component": t, "block": 0,
+             "hubs": [{"hub": h, "count": c} for h, c in of.items()]} for t, of in hubs.items() for hub in of]
+    found = jaccard_join._may_be_similar(pa.Table.from_pylist(rows)).to_pylist()
+    assert sorted((r["doc_id"], r["hub"]) for r in found) == [(1, 7), (2, 7)]
+
+
 def test_line_field_separates_good_from_bad(spark, odd, empty):
     texts = ["Plain words in a line.\nAnother good line of text." if i % 2 else "### $$$ bad *** line %%%\n&&& more ### of it" for i in range(80)]
     docs = made_up(spark, texts)
