@@ -13,6 +13,9 @@ of at least 0.8. Nothing is sampled, so no link is missed:
    known number of shingles in common with a similar one, which DivideSkip
    finds in an inverted index: short lists are merged and counted, and only
    texts that can still reach the number are looked up in the long lists.
+4. Each text is first searched in one place only. It travels again only to meet
+   texts of other groups that have a similar size and enough posted shingles in
+   common with it.
 """
 
 from __future__ import annotations
