@@ -97,8 +97,8 @@ def common_levels(counters: DataFrame) -> np.ndarray:
     """Per counter, how common its shingles are, as a power of two; 0 for all that do not stand out."""
     levels = np.zeros(_COUNTERS, np.uint8)
     # One row per counter at most.
-    rows = counters.groupBy("counter").agg(F.ceil(F.log2(F.sum("n"))).cast("int").alias("level")).toPandas()
-    levels[rows["counter"]] = rows["level"]
+    rows = counters.groupBy("counter").agg(F.ceil(F.log2(F.sum("n"))).cast("int").alias("level")).toArrow()
+    levels[rows["counter"].to_numpy()] = rows["level"].to_numpy()
     return levels
 
 

@@ -91,7 +91,7 @@ def fit_language_filters(docs: DataFrame, size: int = 1 << 20, typical: float =
                      .withColumn("most", F.max("share").over(Window.partitionBy("gram")))
                      .where((F.col("n") >= least_count) & (F.col("share") >= typical * F.col("most"))))
     # Bounded by the sample: its texts have at most as many n-grams as bytes.
-    rows = typical_grams.select("lang", "gram").toPandas()
+    rows = typical_grams.select("lang", "gram").toArrow().to_pandas()
     languages = sorted(rows["lang"].unique())
     table = np.zeros((max(1, -(-len(languages) // 64)), size), dtype=np.uint64)
     for i, lang in enumerate(languages):
