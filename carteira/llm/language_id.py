@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from carteira.llm.samples import bounded_sample
 from carteira.llm.text_arrays import Texts, slices
+from carteira.session import shared_dir
 
 UNDETERMINED = "und"
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
@@ -84,10 +85,14 @@ def fit_language_filters(docs: DataFrame, size: int = 1 << 20, typical: float =
     known = bounded_sample(docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
                            .select("doc_id", "text", "lang"), max_texts)
     counts = known.select("text", "lang").mapInArrow(_gram_counts, "lang string, gram long, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    share = F.col("n") / F.col("total")
-    typical_grams = (counts.join(totals, "lang").withColumn("share", share)
+    shared_dir(docs.sparkSession)
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
+    # One number per language. A broadcast join by text would take the driver at least 64 MB, however few there are.
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()
+    if not totals:
+        return LanguageFilters([], np.zeros((1, size), dtype=np.uint64))
+    total = F.create_map(*(F.lit(value) for row in totals for value in row))[F.col("lang")]
+    typical_grams = (counts.withColumn("share", F.col("n") / total)
                      .withColumn("most", F.max("share").over(Window.partitionBy("gram")))
                      .where((F.col("n") >= least_count) & (F.col("share") >= typical * F.col("most"))))
     # Bounded by the sample: its texts have at most as many n-grams as bytes.
