@@ -224,12 +224,13 @@ def _meeting_others(members: DataFrame, group: str) -> DataFrame:
     Of two similar sets, the larger has at most 1.25 times the size of the smaller, so their bands are the same or
     next to each other.
     """
-    members = members.withColumn("band", F.floor(F.log(1.26, F.col("n_shingles"))))
-    bands = members.groupBy("hub", "band").agg(F.min(group).alias("least"), F.max(group).alias("most"))
-    near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
-    mixed = (bands.select("hub", near, "least", "most").groupBy("hub", "band")
-             .agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least <> most"))
-    return members.join(mixed.select("hub", "band"), ["hub", "band"], "left_semi").drop("band")
+    band = F.floor(F.log(1.26, F.col("n_shingles")))
+    # A hub has few bands, as they follow the logarithm of the size.
+    bands = (members.groupBy("hub", band.alias("band")).agg(F.min(group).alias("least"), F.max(group).alias("most"))
+             .groupBy("hub").agg(F.collect_list(F.struct("band", "least", "most")).alias("bands")))
+    near = F.filter("bands", lambda other: F.abs(other["band"] - band) <= 1)
+    mixed = F.array_min(near["least"]) != F.array_max(near["most"])
+    return members.join(bands, "hub").where(mixed).drop("bands")
 
 
 def _with_blocks(members: DataFrame) -> DataFrame:
