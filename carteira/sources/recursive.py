@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carteira.schemas import HISTORY_SCHEMA
+from carteira.sinks.folders import read_small_files
 
 
 def scan_parquet_recursive(spark: SparkSession, root: str, schema: StructType = HISTORY_SCHEMA) -> DataFrame:
     """Every Parquet file under ``root``, at any depth, read with ``schema``.
 
-    Folder names add no columns: recursive lookup turns partition discovery
-    off, so files laid out by hand and files laid out by Spark read the same.
+    Folder names add no columns, so files laid out by hand and files laid out
+    by Spark read the same. A collected history has one small file per index and day.
     """
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+    return read_small_files(spark, root, schema)
 
 
 def file_summary(history: DataFrame) -> DataFrame:
