@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carteira.functions.dates import format_snapshot_date, parse_snapshot_date
 from carteira.functions.diffs import null_guarded_diff
-from carteira.operators.joins import join_small
+from carteira.operators.joins import join_small, together
 from carteira.operators.snapshots import index_dates, rows_on_latest, tag_newest_two
 
 
@@ -176,7 +176,8 @@ def constituent_turnover(history: DataFrame) -> DataFrame:
     dates = index_dates(history).select(
         "index_code", "Data", F.when(F.lag("date").over(by_date).isNotNull(), F.col("date")).alias("own"),
         F.lead("date").over(by_date).alias("next"))
-    held = history.where(F.col("ticker").isNotNull()).select("index_code", "Data", "ticker").distinct()
+    held = together(history.where(F.col("ticker").isNotNull()).select("index_code", "Data", "ticker"), history,
+                    "index_code", "ticker").distinct()
     sides = F.explode(F.array(F.struct(F.col("own").alias("date"), F.lit(1).alias("later")),
                               F.struct(F.col("next").alias("date"), F.lit(0).alias("later"))))
     compared = (join_small(held, dates, ["index_code", "Data"]).select("index_code", "ticker", sides.alias("side"))
