@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions.text import compose, tidy_text
-from carteira.operators.joins import join_small
+from carteira.operators.joins import join_small, together
 from carteira.operators.snapshots import index_dates, with_parsed_date
 
 # What an index shows of a ticker on a date.
@@ -36,7 +36,7 @@ def holding_periods(history: DataFrame) -> DataFrame:
     All steps after the first exchange work within one entry, so rows move once.
     """
     dated = join_small(history.select(*ENTRY, "Data"), numbered_dates(history), ["index_code", "Data"])
-    seen = dated.groupBy(*ENTRY, "last_number").agg(F.sort_array(F.collect_set(F.struct("number", "date"))).alias("seen"))
+    seen = together(dated, history, "index_code", "ticker").groupBy(*ENTRY, "last_number").agg(F.sort_array(F.collect_set(F.struct("number", "date"))).alias("seen"))
     # In an unbroken run the date's number grows as fast as its position.
     steps = seen.select(*ENTRY, "last_number", F.posexplode("seen").alias("position", "on"))
     runs = steps.groupBy(*ENTRY, "last_number", (F.col("on.number") - F.col("position")).alias("run")).agg(
@@ -56,7 +56,7 @@ def weight_change_attribution(history: DataFrame) -> DataFrame:
     dated = join_small(history.where("ticker IS NOT NULL").select("index_code", "ticker", "Data", "theoretical_qty", "weight_pct"),
                        numbered_dates(history).drop("last_number"), ["index_code", "Data"])
     # One exchange serves both the aggregation and the window.
-    daily = dated.repartition("index_code", "ticker").groupBy("index_code", "ticker", "date", "number").agg(
+    daily = together(dated, history, "index_code", "ticker").groupBy("index_code", "ticker", "date", "number").agg(
         F.max("theoretical_qty").alias("quantity"), F.max("weight_pct").alias("weight"))
     order = Window.partitionBy("index_code", "ticker").orderBy("number")
     before = F.lag(F.struct("number", "quantity", "weight")).over(order)
@@ -111,12 +111,12 @@ def sector_hierarchy_totals(history: DataFrame) -> DataFrame:
               for i, name in enumerate(("sector_group", "subgroup"))}
     rows = with_parsed_date(history).where("date IS NOT NULL").select(
         "index_code", "date", "ticker", "theoretical_qty", "weight_pct", *(c.alias(name) for name, c in labels.items()))
-    per_ticker = rows.groupBy("index_code", "date", *labels, "ticker").agg(
+    per_ticker = together(rows, history, "index_code", "date").groupBy("index_code", "date", *labels, "ticker").agg(
         F.sum("theoretical_qty").alias("quantity"), F.sum("weight_pct").alias("weight"))
-    keys = [F.col(c) for c in ("index_code", "date", *labels)]
-    totals = per_ticker.groupingSets([keys, keys[:3], keys[:2]], *keys).agg(
-        F.grouping_id().alias("above"), F.count_distinct("ticker").alias("tickers"), F.sum("quantity").alias("quantity"),
-        F.sum("weight").alias("weight"))
-    level = F.when(F.col("above") == 0, "subgroup").when(F.col("above") == 1, "group").otherwise("index")
-    return totals.select("index_code", "date", level.alias("level"), *labels, "tickers", "quantity", "weight")
-
+    # Unlike grouping sets, this leaves index and date as they are, so the rows stay where they lie.
+    none = F.lit(None).cast("string")
+    levels = F.inline(F.array(*(F.struct(F.lit(level).alias("level"), group.alias("sector_group"), sub.alias("subgroup")) for level, group, sub in (
+        ("index", none, none), ("group", F.col("sector_group"), none), ("subgroup", F.col("sector_group"), F.col("subgroup"))))))
+    return per_ticker.select("index_code", "date", "ticker", "quantity", "weight", levels).groupBy(
+        "index_code", "date", "level", *labels).agg(
+            F.count_distinct("ticker").alias("tickers"), F.sum("quantity").alias("quantity"), F.sum("weight").alias("weight"))
