@@ -33,10 +33,11 @@ def holding_periods(history: DataFrame) -> DataFrame:
     ``is_current`` when the run reaches the index's newest date. Listing each period at every date of its index gives
     back the distinct entries of every day. Rows with an invalid date are ignored; repeated rows change nothing.
 
-    All steps after the first exchange work within one entry, so rows move once.
+    The dates of an entry are gathered where its rows are read, so its details do not move once for every day. All steps
+    after that exchange work within one entry.
     """
     dated = join_small(history.select(*ENTRY, "Data"), numbered_dates(history), ["index_code", "Data"])
-    seen = together(dated, history, "index_code", "ticker").groupBy(*ENTRY, "last_number").agg(F.sort_array(F.collect_set(F.struct("number", "date"))).alias("seen"))
+    seen = dated.groupBy(*ENTRY, "last_number").agg(F.sort_array(F.collect_set(F.struct("number", "date"))).alias("seen"))
     # In an unbroken run the date's number grows as fast as its position.
     steps = seen.select(*ENTRY, "last_number", F.posexplode("seen").alias("position", "on"))
     runs = steps.groupBy(*ENTRY, "last_number", (F.col("on.number") - F.col("position")).alias("run")).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carteira.operators import identity, identity_sql, periods, periods_sql
 from carteira.sources import read_history, table_path
 from tests.compare import assert_same_rows
-from tests.history_rows import history_df
+from tests.history_rows import GOLDEN, history_df
 
 CASES = [
     ("company_identity", identity.company_identity, identity_sql.COMPANY_IDENTITY),
@@ -77,3 +77,8 @@ def test_master_keeps_the_last_known_value(spark):
     found = periods.security_master(history).orderBy("valid_from").collect()
     assert [(r.company, r.Setor, str(r.valid_from), str(r.valid_to), r.is_current) for r in found] == [
         ("ALFA", "S", "2025-03-03", "2025-03-03", False), ("ALFA", "T", "2025-03-04", "2025-03-05", True)]
+
+
+def test_rows_are_gathered_into_entries_before_they_move(spark):
+    plan = periods.holding_periods(history_df(spark, GOLDEN))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_collect_set" in plan and "REPARTITION_BY" not in plan
