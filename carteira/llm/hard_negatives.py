@@ -137,8 +137,14 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     def meet(anchors: DataFrame, compare: Callable, found: str) -> DataFrame:
         """``compare`` on every block of ``anchors`` and every block of rows."""
         spread = anchors.withColumns({"anchor_block": block(anchor_blocks), "row_block": everywhere(row_blocks)})
-        return (spread.groupBy("anchor_block", "row_block").cogroup(spread_rows.groupBy("anchor_block", "row_block"))
-                .applyInArrow(compare, found))
+        # Both sides come from the same rows. Under equal names Spark can take one's columns for the other's and drop them.
+        others = spread_rows.withColumnsRenamed({c: f"of_{c}" for c in ("vec_id", "label", "embedding")})
+
+        def compared(some: pa.Table, rows: pa.Table) -> pa.Table:
+            return compare(some, rows.rename_columns([name.removeprefix("of_") for name in rows.column_names]))
+
+        return (spread.groupBy("anchor_block", "row_block").cogroup(others.groupBy("anchor_block", "row_block"))
+                .applyInArrow(compared, found))
 
     def find_positives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
         if not len(anchors) or not len(rows):
