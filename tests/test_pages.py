@@ -174,3 +174,10 @@ def test_page_reports_match_sql(spark, tables, name, build, sql):
     from tests.compare import assert_same_rows
     assert_same_rows(build(read_index_pages(spark, table_path(tables, "index_pages"))),
                      getattr(html_tables_sql, sql), tables)
+
+
+def test_the_footer_is_read_without_cleaning_the_other_cells(spark):
+    page = spark.createDataFrame([("code", CODE_PAGE)], "view string, html string")
+    footers = H.with_table(page).select("footer_cells")
+    assert footers.first()[0] == [["Total", "4.395.446.829", "13,615"], ["Nota", "1.234.567,89", None]]
+    assert "_cells#" not in footers._jdf.queryExecution().optimizedPlan().toString().replace("footer_cells#", "")
