@@ -104,7 +104,8 @@ def sector_hierarchy_totals(history: DataFrame) -> DataFrame:
 
     ``Setor`` reads "Group / Subgroup"; without a slash all of it is the group. ``level`` is index, group or subgroup
     and tells a total from a group whose label is null. Repeated rows add up. One pass serves all levels: rows are
-    summed per ticker and subgroup first, and the levels are totals of that.
+    summed per ticker and subgroup first, and the levels are totals of that. A ticker counts where it stands first in a
+    level's group, so no task holds the tickers of all groups and levels in memory.
     """
     parts = F.split("Setor", "/", 2)
     labels = {name: F.nullif(compose(F.trim(F.get(parts, F.lit(i)))), F.lit(""))
@@ -113,10 +114,17 @@ def sector_hierarchy_totals(history: DataFrame) -> DataFrame:
         "index_code", "date", "ticker", "theoretical_qty", "weight_pct", *(c.alias(name) for name, c in labels.items()))
     per_ticker = together(rows, history, "index_code", "date").groupBy("index_code", "date", *labels, "ticker").agg(
         F.sum("theoretical_qty").alias("quantity"), F.sum("weight_pct").alias("weight"))
+    # Both windows need the same order, so the rows are sorted once.
+    in_index = Window.partitionBy("index_code", "date", "ticker").orderBy("sector_group", "subgroup")
+    in_group = Window.partitionBy("index_code", "date", "ticker", "sector_group").orderBy("subgroup")
+    placed = per_ticker.withColumns({"first_in_index": F.row_number().over(in_index) == 1, "first_in_group": F.row_number().over(in_group) == 1})
     # Unlike grouping sets, this leaves index and date as they are, so the rows stay where they lie.
     none = F.lit(None).cast("string")
-    levels = F.inline(F.array(*(F.struct(F.lit(level).alias("level"), group.alias("sector_group"), sub.alias("subgroup")) for level, group, sub in (
-        ("index", none, none), ("group", F.col("sector_group"), none), ("subgroup", F.col("sector_group"), F.col("subgroup"))))))
-    return per_ticker.select("index_code", "date", "ticker", "quantity", "weight", levels).groupBy(
+    levels = F.inline(F.array(*(
+        F.struct(F.lit(level).alias("level"), group.alias("sector_group"), sub.alias("subgroup"), first.alias("first")) for level, group, sub, first in (
+            ("index", none, none, F.col("first_in_index")), ("group", F.col("sector_group"), none, F.col("first_in_group")),
+            ("subgroup", F.col("sector_group"), F.col("subgroup"), F.lit(True))))))
+    return placed.select("index_code", "date", "ticker", "quantity", "weight", levels).groupBy(
         "index_code", "date", "level", *labels).agg(
-            F.count_distinct("ticker").alias("tickers"), F.sum("quantity").alias("quantity"), F.sum("weight").alias("weight"))
+            F.count_if(F.col("first") & F.col("ticker").isNotNull()).alias("tickers"), F.sum("quantity").alias("quantity"),
+            F.sum("weight").alias("weight"))

@@ -77,3 +77,15 @@ def test_master_keeps_the_last_known_value(spark):
     found = periods.security_master(history).orderBy("valid_from").collect()
     assert [(r.company, r.Setor, str(r.valid_from), str(r.valid_to), r.is_current) for r in found] == [
         ("ALFA", "S", "2025-03-03", "2025-03-03", False), ("ALFA", "T", "2025-03-04", "2025-03-05", True)]
+
+
+def test_hierarchy_counts_each_ticker_once_without_keeping_sets_of_them(spark):
+    # Made-up rows: A stands in both subgroups of X and in Y, B twice in the same, C without any label.
+    day = "10-03-2025"
+    rows = history_df(spark, [(day, "A", "a", "X / 1", 1), (day, "A", "a", "X / 2", 2), (day, "A", "a", "Y", 4),
+                              (day, "B", "b", "X / 1", 8), (day, "B", "b", "X / 1", 8), (day, "C", "c", None, 16)])
+    totals = periods.sector_hierarchy_totals(rows)
+    assert {(r.level, r.sector_group, r.subgroup): (r.tickers, r.quantity) for r in totals.collect()} == {
+        ("index", None, None): (3, 39), ("group", "X", None): (2, 19), ("group", "Y", None): (1, 4), ("group", None, None): (1, 16),
+        ("subgroup", "X", "1"): (2, 17), ("subgroup", "X", "2"): (1, 2), ("subgroup", "Y", None): (1, 4), ("subgroup", None, None): (1, 16)}
+    assert "count(distinct" not in totals._jdf.queryExecution().optimizedPlan().toString()
